@@ -89,3 +89,32 @@ def publishable_table(spark: SparkSession, root: str) -> DataFrame:
 
 def merged_report_preview(spark: SparkSession, root: str) -> DataFrame:
     return merged.merged_report_preview(merged_report(spark, root))
+
+
+def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Billing entities staged as CSV in a fresh folder and read back."""
+    from billscope.sinks.tables import fresh_folder, write_csv_table
+    from billscope.sources.csv import read_csv_table
+
+    entities = billing_entities(spark, root)
+    path = fresh_folder(spark, "csv-round-trip")
+    write_csv_table(entities, path)
+    return read_csv_table(spark, path, entities.schema)
+
+
+def publish_workbooks(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish the reports into a fresh output folder; rows and cells per table."""
+    from billscope.plans.publish import publish_workbooks as publish
+    from billscope.sinks.tables import fresh_folder
+
+    return publish(spark, fresh_folder(spark, "published"), merged_report(spark, root),
+                   negotiated_rates(spark, root), inactivity_alerts(spark, root, as_of),
+                   billing_entities(spark, root), inactive_entities(spark, root))
+
+
+def nightly_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The whole scheduled run into a fresh output folder; one row per step."""
+    from billscope.plans.nightly import NightlyRun
+    from billscope.sinks.tables import fresh_folder
+
+    return NightlyRun(spark, root, fresh_folder(spark, "nightly"), as_of).run()
