@@ -9,9 +9,9 @@ in :mod:`billscope.plans` directly to change them.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.plans import accounts, bills, consumption, crm, merged
 from billscope.sources import (
@@ -118,3 +118,40 @@ def nightly_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) ->
     from billscope.sinks.tables import fresh_folder
 
     return NightlyRun(spark, root, fresh_folder(spark, "nightly"), as_of).run()
+
+
+#: Landing times the packaged incremental and restatement queries split on.
+DEFAULT_T0 = datetime(2026, 3, 1, tzinfo=timezone.utc)
+DEFAULT_RESTATEMENT_CUT = datetime(2026, 6, 1, tzinfo=timezone.utc)
+
+
+def incremental_monthly_spend(spark: SparkSession, root: str, t0: datetime = DEFAULT_T0,
+                              t1: datetime | None = None) -> DataFrame:
+    """Monthly spend state built from bills landed up to ``t0``, then merged
+    with those landed in (t0, t1] (all later ones when ``t1`` is None)."""
+    from billscope.plans.incremental import IncrementalSpend
+    from billscope.sinks.tables import fresh_folder
+
+    landed = read_bills(spark, root)
+    state = IncrementalSpend(spark, fresh_folder(spark, "incremental-spend"))
+    state.apply("upto-t0", landed.where(F.col("landedAt") <= F.lit(t0)), t0)
+    later = landed.where(F.col("landedAt") > F.lit(t0))
+    if t1 is not None:
+        later = later.where(F.col("landedAt") <= F.lit(t1))
+    state.apply("t0-t1", later, t1)
+    return state.monthly_spend(read_societies(spark, root))
+
+
+def backfill_spend_months(spark: SparkSession, root: str, first: str = "2025-01",
+                          last: str = "2025-12", t0: datetime = DEFAULT_T0) -> DataFrame:
+    """A monthly spend table stored from bills landed up to ``t0``, with the
+    months ``first``..``last`` recomputed from all bills."""
+    from billscope.plans.incremental import backfill_months
+    from billscope.sinks.tables import fresh_folder, write_table
+
+    path = fresh_folder(spark, "spend-table")
+    landed, societies = read_bills(spark, root), read_societies(spark, root)
+    stored = bills.monthly_spend(landed.where(F.col("landedAt") <= F.lit(t0)), societies)
+    write_table(stored, path, ["yearMonth"])
+    backfill_months(spark, path, bills.monthly_spend(landed, societies), first, last)
+    return spark.read.parquet(path).select(*stored.columns)
