@@ -113,3 +113,55 @@ SELECT name AS societyName, cf_society AS societyId,
   cf_contract_end AS fin_contrat, cf_awarded AS awarde, manager_name AS account, cf_churn AS churn
 FROM latest
 """
+
+
+def _org_fields() -> list[F.Column]:
+    return [
+        F.col("name"), F.col("cf_society"), map_status_code("cf_status").alias("company_status"),
+        F.col("cf_golive"), F.col("cf_contract_end"), F.col("cf_churn"),
+        F.col("cf_manager.name").alias("manager_name"), F.col("update_time"),
+    ]
+
+
+def org_copies(responses: DataFrame) -> DataFrame:
+    """Organisation copies of accepted responses with the fields the
+    organisation table keeps and the ordering that picks the current copy:
+    greatest update_time (as text, null lowest), then run_at, then
+    fetched_at."""
+    orgs = crm_organisations(responses)
+    return orgs.select(
+        F.col("id").alias("org_id"), *_org_fields(), "run_at", "fetched_at",
+        F.struct(F.col("update_time").isNotNull().alias("has_update"), F.col("update_time"),
+                 F.col("run_at"), F.col("fetched_at")).alias("rank"))
+
+
+def merge_org_copies(copies: DataFrame) -> DataFrame:
+    """One row per org_id: the current copy's fields, first and last sighting.
+    Works on raw copies and on stored rows alike (it is associative)."""
+    fields = ["name", "cf_society", "company_status", "cf_golive", "cf_contract_end",
+              "cf_churn", "manager_name", "update_time"]
+    best = F.max_by(F.struct(*fields, "rank"), "rank")
+    return copies.groupBy("org_id").agg(
+        best.alias("best"), F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    ).select("org_id", *[F.col(f"best.{c}").alias(c) for c in fields],
+             F.col("best.rank").alias("rank"), "first_seen", "last_seen")
+
+
+def latest_successful_run(responses: DataFrame) -> F.Column:
+    """Scalar subquery: greatest run_at of any accepted response."""
+    return parse_crm_responses(responses).where("accepted").select(F.max("run_at")).scalar()
+
+
+def crm_org_latest(responses: DataFrame) -> DataFrame:
+    """Current state of every CRM organisation across all fetch runs."""
+    copies = org_copies(responses).withColumns({"first_seen": F.col("run_at"), "last_seen": F.col("run_at")})
+    merged = merge_org_copies(copies)
+    return org_table(merged, latest_successful_run(responses))
+
+
+def org_table(merged: DataFrame, latest_run_at) -> DataFrame:
+    return merged.select(
+        "org_id", "name", "cf_society", "company_status", "cf_golive", "cf_contract_end",
+        "cf_churn", "manager_name", "update_time", "first_seen", "last_seen",
+        F.coalesce(F.col("last_seen") == latest_run_at, F.lit(False)).alias("in_latest_run"))

@@ -155,3 +155,7 @@ def backfill_spend_months(spark: SparkSession, root: str, first: str = "2025-01"
     write_table(stored, path, ["yearMonth"])
     backfill_months(spark, path, bills.monthly_spend(landed, societies), first, last)
     return spark.read.parquet(path).select(*stored.columns)
+
+
+def crm_org_latest(spark: SparkSession, root: str) -> DataFrame:
+    return crm.crm_org_latest(read_crm_responses(spark, root))
