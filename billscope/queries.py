@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from billscope.plans import accounts, bills, consumption, crm, merged
+from billscope.plans import accounts, bills, consumption, crm, history, merged, portfolio, quality
 from billscope.sources import (
     read_billings, read_bills, read_crm_responses, read_societies, read_society_items,
 )
@@ -159,3 +159,99 @@ def backfill_spend_months(spark: SparkSession, root: str, first: str = "2025-01"
 
 def crm_org_latest(spark: SparkSession, root: str) -> DataFrame:
     return crm.crm_org_latest(read_crm_responses(spark, root))
+
+
+def fiscal_year_spend(spark: SparkSession, root: str) -> DataFrame:
+    return history.fiscal_year_spend(monthly_spend(spark, root))
+
+
+def account_spend_summary(spark: SparkSession, root: str) -> DataFrame:
+    return history.account_spend_summary(monthly_spend(spark, root))
+
+
+def top_accounts_by_fiscal_year(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    return history.top_accounts_by_fiscal_year(fiscal_year_spend(spark, root), k)
+
+
+def rolling_12m_spend(spark: SparkSession, root: str) -> DataFrame:
+    return history.rolling_12m_spend(monthly_spend(spark, root))
+
+
+def month_over_month_change(spark: SparkSession, root: str) -> DataFrame:
+    return history.month_over_month_change(monthly_spend(spark, root))
+
+
+def spend_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return history.spend_anomalies(monthly_spend(spark, root))
+
+
+def zero_spend_runs(spark: SparkSession, root: str) -> DataFrame:
+    return history.zero_spend_runs(monthly_spend(spark, root))
+
+
+def alert_history(spark: SparkSession, root: str, first: str = "2023-04", last: str = "2026-06") -> DataFrame:
+    return history.alert_history(monthly_spend(spark, root), first, last)
+
+
+def monthly_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.monthly_active_accounts(monthly_spend(spark, root))
+
+
+def spend_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.spend_cohorts(monthly_spend(spark, root))
+
+
+def spend_rollup(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.spend_rollup(monthly_spend(spark, root), read_societies(spark, root))
+
+
+def spend_by_plan(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.spend_by_plan(fiscal_year_spend(spark, root), read_societies(spark, root))
+
+
+def spend_pareto(spark: SparkSession, root: str, share: float = 0.8) -> DataFrame:
+    return portfolio.spend_pareto(fiscal_year_spend(spark, root), share)
+
+
+def exact_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.exact_spend_quantiles(monthly_spend(spark, root))
+
+
+def approx_spend_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.approx_spend_quantiles(monthly_spend(spark, root))
+
+
+def daily_spend(spark: SparkSession, root: str) -> DataFrame:
+    return quality.daily_spend(read_bills(spark, root))
+
+
+def spend_by_currency(spark: SparkSession, root: str) -> DataFrame:
+    return quality.spend_by_currency(read_bills(spark, root))
+
+
+def bill_quality_counts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bill_quality_counts(read_bills(spark, root), read_societies(spark, root))
+
+
+def orphan_bills(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_bills(read_bills(spark, root), read_societies(spark, root))
+
+
+def duplicate_bill_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_bill_audit(read_bills(spark, root))
+
+
+def late_bill_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_bill_report(read_bills(spark, root))
+
+
+def bill_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.bill_revisions(read_bills(spark, root))
+
+
+def spend_restatements(spark: SparkSession, root: str, cut: datetime = DEFAULT_RESTATEMENT_CUT) -> DataFrame:
+    return quality.spend_restatements(read_bills(spark, root), read_societies(spark, root), cut)
+
+
+def approx_active_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.approx_active_accounts(read_bills(spark, root))
