@@ -188,3 +188,73 @@ def alert_history(spend: DataFrame, first: str = "2023-04", last: str = "2026-06
         "societyId", "societyName", ym.alias("yearMonth"),
         streak.cast("int").alias("warning_month"),
     ).where(F.col("warning_month") >= min_streak)
+
+
+def history_sql(monthly_spend_sql: str) -> dict[str, str]:
+    """DuckDB statements of the history reports over the landed tables,
+    built on dense calendars and self-joins rather than window frames."""
+    ms = f"WITH ms AS ({monthly_spend_sql}), msi AS (SELECT *, year * 12 + month - 1 AS m FROM ms)"
+    span = """, span AS (SELECT societyId, min(m) AS lo, max(m) AS hi FROM msi GROUP BY societyId),
+dense AS (
+  SELECT s.societyId, g.m, coalesce(x.totalAmount, 0) AS amt, x.totalAmount IS NOT NULL AS present
+  FROM span s, LATERAL (SELECT unnest(range(s.lo, s.hi + 1)) AS m) g
+  LEFT JOIN msi x ON x.societyId = s.societyId AND x.m = g.m
+)"""
+    ym = "printf('%04d-%02d', CAST(floor({0} / 12) AS INTEGER), CAST({0} % 12 + 1 AS INTEGER))"
+    return {
+        "fiscal_year_spend": ms + """
+SELECT societyId, max(societyName) AS societyName,
+  CASE WHEN month >= 10 THEN printf('%d-%d', year, year + 1) ELSE printf('%d-%d', year - 1, year) END AS fiscal_year,
+  CAST(sum(totalAmount) AS DECIMAL(18,2)) AS total, count(*) AS months_billed,
+  count(*) FILTER (WHERE totalAmount > 0) AS months_positive
+FROM msi GROUP BY ALL""",
+        "account_spend_summary": ms + """
+SELECT societyId, max(societyName) AS societyName, min(yearMonth) AS first_month, max(yearMonth) AS last_month,
+  count(*) AS months, count(*) FILTER (WHERE totalAmount = 0) AS zero_months,
+  count(*) FILTER (WHERE totalAmount < 0) AS negative_months,
+  CAST(sum(totalAmount) AS DECIMAL(18,2)) AS total, max(totalAmount) AS max_month,
+  CAST(max(m) - min(m) + 1 - count(*) AS BIGINT) AS gap_months
+FROM msi GROUP BY societyId""",
+        "rolling_12m_spend": ms + span + f"""
+SELECT d.societyId, {ym.format('d.m')} AS yearMonth, CAST(d.amt AS DECIMAL(18,2)) AS month_total,
+  CAST((SELECT sum(e.amt) FROM dense e WHERE e.societyId = d.societyId AND e.m BETWEEN d.m - 11 AND d.m)
+       AS DECIMAL(18,2)) AS rolling_12m
+FROM dense d""",
+        "month_over_month_change": ms + """
+SELECT a.societyId, a.yearMonth, a.totalAmount AS current, CAST(coalesce(b.totalAmount, 0) AS DECIMAL(18,2)) AS previous,
+  CASE WHEN a.totalAmount = 0 AND coalesce(b.totalAmount, 0) = 0 THEN 0.0
+       WHEN coalesce(b.totalAmount, 0) = 0 THEN CAST('Infinity' AS DOUBLE)
+       WHEN a.totalAmount = 0 THEN -100.0
+       ELSE round_even(CAST(a.totalAmount - b.totalAmount AS DOUBLE) / abs(CAST(b.totalAmount AS DOUBLE)) * 100, 2) END AS change_pct
+FROM msi a LEFT JOIN msi b ON b.societyId = a.societyId AND b.m = a.m - 1""",
+        "zero_spend_runs": ms + span + f""",
+silent AS (SELECT societyId, m, m - row_number() OVER (PARTITION BY societyId ORDER BY m) AS grp
+           FROM dense WHERE amt = 0)
+SELECT societyId, {ym.format('min(m)')} AS run_start, {ym.format('max(m)')} AS run_end, CAST(count(*) AS INTEGER) AS months
+FROM silent GROUP BY societyId, grp HAVING count(*) >= 2""",
+        "spend_anomalies": ms + """,
+base AS (
+  SELECT a.societyId, a.yearMonth, a.totalAmount, a.m,
+    (SELECT coalesce(sum(b.totalAmount), 0) FROM msi b WHERE b.societyId = a.societyId AND b.m BETWEEN a.m - 12 AND a.m - 1) AS s,
+    (SELECT coalesce(sum(b.totalAmount * b.totalAmount), 0) FROM msi b WHERE b.societyId = a.societyId AND b.m BETWEEN a.m - 12 AND a.m - 1) AS q,
+    (SELECT min(b.m) FROM msi b WHERE b.societyId = a.societyId) AS first_m
+  FROM msi a
+), st AS (
+  SELECT *, CAST(s AS DOUBLE) / 12 AS mean, sqrt(CAST(12 * q - s * s AS DOUBLE)) / 12 AS std FROM base
+  WHERE m >= first_m + 12 AND 12 * q - s * s > 0
+)
+SELECT societyId, yearMonth, totalAmount, mean, std, (CAST(totalAmount AS DOUBLE) - mean) / std AS z
+FROM st WHERE abs((CAST(totalAmount AS DOUBLE) - mean) / std) > 3""",
+        "alert_history": ms + f""",
+accts AS (SELECT societyId, max(societyName) AS societyName FROM ms GROUP BY societyId),
+months AS (SELECT unnest(range(2023 * 12 + 3, 2026 * 12 + 6)) AS mm),
+grid AS (
+  SELECT a.societyId, a.societyName, mm,
+    (SELECT max(x.m) FROM msi x WHERE x.societyId = a.societyId AND x.m <= mm AND x.totalAmount <> 0) AS last_loud
+  FROM accts a, months
+)
+SELECT make_date(CAST(floor(mm / 12) AS INTEGER), CAST(mm % 12 + 1 AS INTEGER), 15) AS as_of, societyId, societyName,
+  {ym.format('mm')} AS yearMonth,
+  CAST(CASE WHEN last_loud IS NULL THEN 6 ELSE least(mm - last_loud, 6) END AS INTEGER) AS warning_month
+FROM grid WHERE (CASE WHEN last_loud IS NULL THEN 6 ELSE least(mm - last_loud, 6) END) >= 2""",
+    }

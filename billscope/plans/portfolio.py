@@ -133,3 +133,64 @@ def approx_spend_quantiles(spend: DataFrame, accuracy: int = 10000) -> DataFrame
     out = spend.groupBy("yearMonth").agg(F.count(F.lit(1)).alias("accounts"), qs.alias("q"))
     return out.select("yearMonth", "accounts", F.col("q")[0].cast("double").alias("median"),
                       F.col("q")[1].cast("double").alias("p90"))
+
+
+def portfolio_sql(monthly_spend_sql: str) -> dict[str, str]:
+    """DuckDB statements of the portfolio reports over the landed tables."""
+    ms = f"WITH ms AS ({monthly_spend_sql}), msi AS (SELECT *, year * 12 + month - 1 AS m FROM ms)"
+    ym = "printf('%04d-%02d', CAST(floor({0} / 12) AS INTEGER), CAST({0} % 12 + 1 AS INTEGER))"
+    fy = ms + """, fy AS (
+SELECT societyId, max(societyName) AS societyName,
+  CASE WHEN month >= 10 THEN printf('%d-%d', year, year + 1) ELSE printf('%d-%d', year - 1, year) END AS fiscal_year,
+  sum(totalAmount) AS total FROM msi GROUP BY ALL)"""
+    return {
+        "monthly_active_accounts": ms + f""",
+act AS (SELECT DISTINCT societyId, m FROM msi WHERE totalAmount > 0),
+cal AS (SELECT unnest(range((SELECT min(m) FROM msi), (SELECT max(m) FROM msi) + 1)) AS m),
+firsts AS (SELECT societyId, min(m) AS f FROM act GROUP BY societyId)
+SELECT {ym.format('c.m')} AS yearMonth,
+  (SELECT count(*) FROM act a WHERE a.m = c.m) AS active,
+  (SELECT count(*) FROM firsts f WHERE f.f = c.m) AS new,
+  (SELECT count(*) FROM act a JOIN act b ON b.societyId = a.societyId AND b.m = a.m - 1 WHERE a.m = c.m) AS retained,
+  (SELECT count(*) FROM act a WHERE a.m = c.m) - (SELECT count(*) FROM firsts f WHERE f.f = c.m)
+    - (SELECT count(*) FROM act a JOIN act b ON b.societyId = a.societyId AND b.m = a.m - 1 WHERE a.m = c.m) AS reactivated,
+  (SELECT count(*) FROM act b WHERE b.m = c.m - 1 AND NOT EXISTS (
+     SELECT 1 FROM act a WHERE a.societyId = b.societyId AND a.m = c.m)) AS churned
+FROM cal c""",
+        "spend_cohorts": ms + f""",
+coh AS (SELECT societyId, min(m) AS c FROM msi WHERE totalAmount > 0 GROUP BY societyId),
+sizes AS (SELECT c, count(*) AS cohort_size FROM coh GROUP BY c),
+grid AS (SELECT s.c, s.cohort_size, k FROM sizes s, LATERAL (SELECT unnest(range(0, (SELECT max(m) FROM msi) - s.c + 1)) AS k))
+SELECT {ym.format('g.c')} AS cohort, CAST(g.k AS INTEGER) AS months_since, g.cohort_size,
+  (SELECT count(*) FROM coh JOIN msi x USING (societyId) WHERE coh.c = g.c AND x.m = g.c + g.k AND x.totalAmount > 0) AS accounts,
+  CAST(coalesce((SELECT sum(x.totalAmount) FROM coh JOIN msi x USING (societyId) WHERE coh.c = g.c AND x.m = g.c + g.k), 0)
+       AS DECIMAL(18,2)) AS total
+FROM grid g""",
+        "spend_rollup": ms + """,
+r AS (SELECT ms.*, s.status FROM ms LEFT JOIN societies s ON s._id = ms.societyId)
+SELECT 'detail' AS level, yearMonth, status, CAST(sum(totalAmount) AS DECIMAL(18,2)) AS total, count(DISTINCT societyId) AS accounts
+FROM r GROUP BY yearMonth, status
+UNION ALL SELECT 'month', yearMonth, NULL, CAST(sum(totalAmount) AS DECIMAL(18,2)), count(DISTINCT societyId) FROM r GROUP BY yearMonth
+UNION ALL SELECT 'all', NULL, NULL, CAST(sum(totalAmount) AS DECIMAL(18,2)), count(DISTINCT societyId) FROM r""",
+        "spend_by_plan": fy + """
+SELECT fiscal_year, list_filter(s.settings.subscriptions, lambda x: x.name IS NOT NULL)[1].name AS plan,
+  count(*) AS accounts, CAST(sum(total) AS DECIMAL(18,2)) AS total
+FROM fy LEFT JOIN societies s ON s._id = fy.societyId GROUP BY ALL""",
+        "top_accounts_by_fiscal_year": fy + """
+SELECT * FROM (
+  SELECT fiscal_year, CAST(row_number() OVER (PARTITION BY fiscal_year ORDER BY total DESC, societyId) AS INTEGER) AS rank,
+    societyId, societyName, CAST(total AS DECIMAL(18,2)) AS total FROM fy) WHERE rank <= 20""",
+        "spend_pareto": fy + """,
+p AS (SELECT * FROM fy WHERE total > 0),
+c AS (SELECT fiscal_year, total, sum(total) OVER (PARTITION BY fiscal_year ORDER BY total DESC, societyId
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum,
+        row_number() OVER (PARTITION BY fiscal_year ORDER BY total DESC, societyId) AS n,
+        sum(total) OVER (PARTITION BY fiscal_year) AS yt FROM p)
+SELECT fiscal_year, count(*) AS accounts, min(n) FILTER (WHERE cum >= 0.8 * yt) AS accounts_needed,
+  min(n) FILTER (WHERE cum >= 0.8 * yt) / count(*) AS account_share, CAST(max(yt) AS DECIMAL(18,2)) AS year_total
+FROM c GROUP BY fiscal_year""",
+        "exact_spend_quantiles": ms + """
+SELECT yearMonth, count(*) AS accounts,
+  quantile_cont(CAST(totalAmount AS DOUBLE), 0.5) AS median, quantile_cont(CAST(totalAmount AS DOUBLE), 0.9) AS p90
+FROM ms GROUP BY yearMonth""",
+    }

@@ -155,3 +155,71 @@ def approx_active_accounts(bills: DataFrame, lg_k: int = 12) -> DataFrame:
         utc_month("createdAt").alias("yearMonth"), F.lower("societyId").alias("k"))
     return rows.groupBy("yearMonth").agg(F.hll_sketch_agg("k", lg_k).alias("sketch")).select(
         "yearMonth", F.hll_sketch_estimate("sketch").alias("accounts"))
+
+
+_CURRENT_BILLS_SQL = """cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) AS rn FROM bills) WHERE rn = 1
+)"""
+
+#: DuckDB statements of the bill quality reports, used by the tests.
+QUALITY_SQL = {
+    "daily_spend": f"""WITH {_CURRENT_BILLS_SQL},
+v AS (SELECT lower(societyId) AS societyId, CAST(timezone('UTC', createdAt) AS DATE) AS day,
+        coalesce(type, '(null)') AS t, price.amount AS amount
+      FROM cur WHERE createdAt IS NOT NULL AND regexp_full_match(societyId, '[0-9a-fA-F]{{24}}')),
+pt AS (SELECT societyId, day, t, count(*) AS n FROM v GROUP BY ALL)
+SELECT societyId, day, count(*) AS bills, CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount,
+  (SELECT map_from_entries(list((pt.t, pt.n))) FROM pt WHERE pt.societyId = v.societyId AND pt.day = v.day) AS type_counts
+FROM v GROUP BY societyId, day""",
+    "spend_by_currency": f"""WITH {_CURRENT_BILLS_SQL}
+SELECT strftime(timezone('UTC', createdAt), '%Y-%m') AS yearMonth, price.currency AS currency, count(*) AS bills,
+  CAST(coalesce(sum(price.amount), 0) AS DECIMAL(18,2)) AS amount, count(DISTINCT lower(societyId)) AS accounts
+FROM cur WHERE type = 'resume' AND createdAt > TIMESTAMPTZ '2022-10-01 00:00:00+00'
+  AND regexp_full_match(societyId, '[0-9a-fA-F]{{24}}') GROUP BY ALL""",
+    "bill_quality_counts": f"""WITH {_CURRENT_BILLS_SQL},
+vs AS (SELECT _id, count(DISTINCT updatedAt) AS n FROM bills GROUP BY _id),
+c AS (SELECT cur.*, regexp_full_match(societyId, '[0-9a-fA-F]{{24}}') AS ok,
+        EXISTS (SELECT 1 FROM societies s WHERE s._id = lower(cur.societyId)) AS known FROM cur)
+SELECT * FROM (VALUES
+  ('rows', (SELECT count(*) FROM bills)),
+  ('bills', (SELECT count(DISTINCT _id) FROM bills)),
+  ('versions', (SELECT count(*) FROM (SELECT DISTINCT _id, updatedAt FROM bills))),
+  ('repeated_copies', (SELECT count(*) FROM bills) - (SELECT count(*) FROM (SELECT DISTINCT _id, updatedAt FROM bills))),
+  ('revised_bills', (SELECT count(*) FROM vs WHERE n >= 2)),
+  ('null_societyId', (SELECT count(*) FROM c WHERE societyId IS NULL)),
+  ('malformed_societyId', (SELECT count(*) FROM c WHERE societyId IS NOT NULL AND NOT ok)),
+  ('uppercase_societyId', (SELECT count(*) FROM c WHERE ok AND societyId <> lower(societyId))),
+  ('orphan_societyId', (SELECT count(*) FROM c WHERE ok AND NOT known)),
+  ('null_createdAt', (SELECT count(*) FROM c WHERE createdAt IS NULL)),
+  ('null_price', (SELECT count(*) FROM c WHERE price IS NULL)),
+  ('null_amount', (SELECT count(*) FROM c WHERE price IS NOT NULL AND price.amount IS NULL)),
+  ('nonstandard_type', (SELECT count(*) FROM c WHERE type IS NOT NULL AND type NOT IN ('resume', 'detail', 'credit', 'proforma'))),
+  ('null_type', (SELECT count(*) FROM c WHERE type IS NULL)),
+  ('negative_amount', (SELECT count(*) FROM c WHERE price.amount < 0)),
+  ('zero_amount', (SELECT count(*) FROM c WHERE price.amount = 0))
+) AS t("check", "count")""",
+    "orphan_bills": f"""WITH {_CURRENT_BILLS_SQL}
+SELECT lower(societyId) AS societyId, count(*) AS bills, count(*) FILTER (WHERE type = 'resume') AS resume_bills,
+  CAST(coalesce(sum(price.amount), 0) AS DECIMAL(18,2)) AS amount, min(createdAt) AS first_created, max(createdAt) AS last_created
+FROM cur WHERE regexp_full_match(societyId, '[0-9a-fA-F]{{24}}')
+  AND lower(societyId) NOT IN (SELECT _id FROM societies) GROUP BY 1""",
+    "duplicate_bill_audit": """
+SELECT _id, updatedAt, count(*) AS copies, min(landedAt) AS first_landed, max(landedAt) AS last_landed
+FROM bills GROUP BY _id, updatedAt HAVING count(*) > 1""",
+    "late_bill_report": """WITH v AS (
+  SELECT _id, updatedAt, min(landedAt) AS landedAt, any_value(createdAt) AS createdAt, any_value(type) AS type,
+    any_value(price.amount) AS amount FROM bills GROUP BY _id, updatedAt)
+SELECT strftime(timezone('UTC', createdAt), '%Y-%m') AS yearMonth, count(*) AS versions,
+  count(*) FILTER (WHERE landedAt > createdAt + INTERVAL 72 HOUR) AS late,
+  count(*) FILTER (WHERE landedAt > createdAt + INTERVAL 72 HOUR) / count(*) AS late_share,
+  CAST(coalesce(sum(amount) FILTER (WHERE landedAt > createdAt + INTERVAL 72 HOUR AND type = 'resume'), 0) AS DECIMAL(18,2)) AS late_resume_amount
+FROM v WHERE createdAt IS NOT NULL GROUP BY 1""",
+    "bill_revisions": """WITH v AS (SELECT DISTINCT _id, updatedAt, type, societyId, price.amount AS amount FROM bills),
+r AS (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt) AS a,
+             row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) AS b, count(*) OVER (PARTITION BY _id) AS n FROM v)
+SELECT f._id, f.n AS versions, f.updatedAt AS first_updated, l.updatedAt AS last_updated, f.amount AS first_amount,
+  l.amount AS last_amount, f.type AS first_type, l.type AS last_type,
+  f.amount IS DISTINCT FROM l.amount AS amount_changed, f.type IS DISTINCT FROM l.type AS type_changed,
+  f.societyId IS DISTINCT FROM l.societyId AS society_changed
+FROM r f JOIN r l ON l._id = f._id AND l.b = 1 WHERE f.a = 1 AND f.n >= 2""",
+}
