@@ -7,7 +7,7 @@ under their own names.  The tests compare each query with its statement.
 
 from __future__ import annotations
 
-from billscope.plans import accounts, bills, consumption, crm, history, portfolio, quality
+from billscope.plans import accounts, bills, consumption, crm, history, merged, portfolio, quality
 
 
 def oracle_queries() -> dict[str, str]:
@@ -27,6 +27,8 @@ def oracle_queries() -> dict[str, str]:
         "account_items": accounts.ACCOUNT_ITEMS_SQL,
         "crm_pages": crm.CRM_PAGES_SQL,
         "crm_portfolio": crm.CRM_PORTFOLIO_SQL,
+        "merged_report": merged.merged_report_sql(
+            consumption.consumption_report_sql(ms), accounts.ACCOUNT_BASE_SQL, crm.CRM_PORTFOLIO_SQL),
         **history.history_sql(ms),
         **portfolio.portfolio_sql(ms),
         **quality.QUALITY_SQL,

@@ -55,3 +55,15 @@ def first_rows(df: DataFrame, leading: list[str], n: int = 5) -> DataFrame:
 def merged_report_preview(merged: DataFrame, n: int = 5) -> DataFrame:
     """First rows of the merged report in report order."""
     return first_rows(merged, ["societyName_x", "mois", "societyId", "yearMonth"], n)
+
+
+def merged_report_sql(consumption_sql: str, base_sql: str, portfolio_sql: str) -> str:
+    """DuckDB statement of the merged report from the statements of its parts."""
+    return f"""
+WITH c AS ({consumption_sql}), b AS ({base_sql}), p AS ({portfolio_sql})
+SELECT c.societyName AS societyName_x, c.societyId, c.mois, c.yearMonth, c.fy_2022_2023, c.fy_2023_2024,
+  c.fy_2024_2025, c.warning, c.range, b.id, b.societyName AS societyName_y, b.status, b.sub_price, b.fceCode,
+  b.createdAt, b.salesName, b.fullVoucher, b.pack_name, b.pack_price, b.bluebizz, b.ssoConnect,
+  p.societyName, p.company_status, p.company_golive, p.signature, p.fin_contrat, p.awarde, p.account, p.churn
+FROM c LEFT JOIN b ON b.societyId = c.societyId LEFT JOIN p ON p.societyId = c.societyId
+"""
