@@ -13,7 +13,7 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from billscope.plans import accounts, bills, consumption, crm, history, merged, portfolio, quality
+from billscope.plans import accounts, bills, consumption, crm, crm_links, history, merged, portfolio, quality
 from billscope.sources import (
     read_billings, read_bills, read_crm_responses, read_societies, read_society_items,
 )
@@ -255,3 +255,41 @@ def spend_restatements(spark: SparkSession, root: str, cut: datetime = DEFAULT_R
 
 def approx_active_accounts(spark: SparkSession, root: str) -> DataFrame:
     return quality.approx_active_accounts(read_bills(spark, root))
+
+
+def crm_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return crm_links.crm_reconciliation(read_societies(spark, root), read_crm_responses(spark, root))
+
+
+def crm_name_match(spark: SparkSession, root: str) -> DataFrame:
+    return crm_links.crm_name_match(read_societies(spark, root), read_crm_responses(spark, root))
+
+
+def manager_portfolio_spend(spark: SparkSession, root: str) -> DataFrame:
+    return crm_links.manager_portfolio_spend(read_crm_responses(spark, root), fiscal_year_spend(spark, root))
+
+
+def active_without_spend(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return crm_links.active_without_spend(read_crm_responses(spark, root), read_societies(spark, root),
+                                          monthly_spend(spark, root), as_of)
+
+
+def contract_end_upcoming(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return crm_links.contract_end_upcoming(read_crm_responses(spark, root), monthly_spend(spark, root), as_of)
+
+
+def golive_to_first_bill(spark: SparkSession, root: str) -> DataFrame:
+    return crm_links.golive_to_first_bill(read_crm_responses(spark, root), read_bills(spark, root))
+
+
+def crm_status_history(spark: SparkSession, root: str) -> DataFrame:
+    return crm_links.crm_status_history(read_crm_responses(spark, root))
+
+
+def crm_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
+    return crm_links.crm_fetch_audit(read_crm_responses(spark, root))
+
+
+def crm_churn_vs_spend(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return crm_links.crm_churn_vs_spend(read_crm_responses(spark, root), read_societies(spark, root),
+                                        monthly_spend(spark, root), as_of)
