@@ -19,12 +19,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _SPACE = re.compile(r"\s+")
 
 
-def fold_name_text(name: str | None) -> str | None:
-    """NFC, case-folded, outer space trimmed, inner white space collapsed;
-    None for null or empty results."""
+def fold_name_text(name: str | None, collapse_spaces: bool = True) -> str | None:
+    """NFC, case-folded, outer space trimmed and (by default) inner white
+    space collapsed; None for null or empty results."""
     if name is None:
         return None
-    folded = _SPACE.sub(" ", unicodedata.normalize("NFC", name).casefold()).strip()
+    folded = unicodedata.normalize("NFC", name).casefold()
+    if collapse_spaces:
+        folded = _SPACE.sub(" ", folded)
+    folded = folded.strip()
     return folded or None
 
 
@@ -33,6 +36,12 @@ def _fold(names: pd.Series) -> pd.Series:
     return names.map(fold_name_text, na_action="ignore")
 
 
-def folded_name(c: Column | str) -> Column:
+@pandas_udf(StringType())
+def _fold_keep_spaces(names: pd.Series) -> pd.Series:
+    return names.map(lambda n: fold_name_text(n, collapse_spaces=False), na_action="ignore")
+
+
+def folded_name(c: Column | str, collapse_spaces: bool = True) -> Column:
     """Name in matching form (Arrow-batched, vectorised over each batch)."""
-    return _fold(F.col(c) if isinstance(c, str) else c)
+    c = F.col(c) if isinstance(c, str) else c
+    return _fold(c) if collapse_spaces else _fold_keep_spaces(c)

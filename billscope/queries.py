@@ -13,7 +13,9 @@ from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from billscope.plans import accounts, bills, consumption, crm, crm_links, history, merged, portfolio, quality
+from billscope.plans import (
+    accounts, bills, consumption, crm, crm_links, entities, history, ingest, merged, portfolio, quality,
+)
 from billscope.sources import (
     read_billings, read_bills, read_crm_responses, read_societies, read_society_items,
 )
@@ -293,3 +295,50 @@ def crm_fetch_audit(spark: SparkSession, root: str) -> DataFrame:
 def crm_churn_vs_spend(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     return crm_links.crm_churn_vs_spend(read_crm_responses(spark, root), read_societies(spark, root),
                                         monthly_spend(spark, root), as_of)
+
+
+def entity_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return entities.entity_reconciliation(read_societies(spark, root), read_billings(spark, root))
+
+
+def payment_method_mix(spark: SparkSession, root: str) -> DataFrame:
+    return entities.payment_method_mix(billing_entities(spark, root), read_societies(spark, root))
+
+
+def shared_corporate_codes(spark: SparkSession, root: str) -> DataFrame:
+    return entities.shared_corporate_codes(read_societies(spark, root))
+
+
+def negotiated_code_usage(spark: SparkSession, root: str) -> DataFrame:
+    return entities.negotiated_code_usage(negotiated_rates(spark, root))
+
+
+def entity_account_clusters(spark: SparkSession, root: str) -> DataFrame:
+    from billscope.sinks.tables import work_root
+
+    work_root(spark)
+    return entities.entity_account_clusters(spark, read_societies(spark, root))
+
+
+def account_settings_flat(spark: SparkSession, root: str) -> DataFrame:
+    return entities.account_settings_flat(read_societies(spark, root))
+
+
+def plan_price_check(spark: SparkSession, root: str) -> DataFrame:
+    return entities.plan_price_check(account_base(spark, root))
+
+
+def duplicate_account_names(spark: SparkSession, root: str) -> DataFrame:
+    return entities.duplicate_account_names(read_societies(spark, root))
+
+
+def unbilled_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return entities.unbilled_accounts(read_societies(spark, root), monthly_spend(spark, root), read_bills(spark, root))
+
+
+def ingest_societies(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_societies(read_societies(spark, root))[0]
+
+
+def ingest_billings(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.ingest_billings(read_billings(spark, root), read_societies(spark, root))
