@@ -14,7 +14,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.plans import (
-    accounts, bills, consumption, crm, crm_links, entities, history, ingest, merged, portfolio, quality,
+    accounts, bills, consumption, crm, crm_links, entities, history, ingest, merged, models, portfolio,
+    quality,
 )
 from billscope.sources import (
     read_billings, read_bills, read_crm_responses, read_societies, read_society_items,
@@ -342,3 +343,17 @@ def ingest_societies(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_billings(spark: SparkSession, root: str) -> DataFrame:
     return ingest.ingest_billings(read_billings(spark, root), read_societies(spark, root))
+
+
+def churn_prediction(spark: SparkSession, root: str) -> DataFrame:
+    orgs = crm_links.linked_orgs(read_crm_responses(spark, root))
+    return models.churn_prediction(monthly_spend(spark, root), orgs)
+
+
+def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.spend_forecast(monthly_spend(spark, root))
+
+
+def account_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.account_segments(monthly_spend(spark, root), billing_entities(spark, root),
+                                   read_societies(spark, root))
