@@ -7,7 +7,7 @@ under their own names.  The tests compare each query with its statement.
 
 from __future__ import annotations
 
-from billscope.plans import accounts, bills, consumption, crm, history, merged, portfolio, quality
+from billscope.plans import accounts, bills, consumption, crm, entities, history, merged, portfolio, quality
 
 
 def oracle_queries() -> dict[str, str]:
@@ -32,4 +32,6 @@ def oracle_queries() -> dict[str, str]:
         **history.history_sql(ms),
         **portfolio.portfolio_sql(ms),
         **quality.QUALITY_SQL,
+        **entities.ENTITY_SQL,
+        "unbilled_accounts": entities.unbilled_accounts_sql(ms),
     }

@@ -142,3 +142,75 @@ def entity_account_clusters(spark: SparkSession, societies: DataFrame, checkpoin
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("_id").alias("societyId"), F.col("label").alias("cluster_id"),
                                               "cluster_size")
+
+
+#: DuckDB statements of the entity and code reports, used by the tests.
+ENTITY_SQL = {
+    "payment_method_mix": """
+WITH e AS (SELECT _id, status, settings.amex.cardHolderName AS amex, unnest(billings) AS b FROM societies)
+SELECT status, CASE WHEN amex IS NOT NULL THEN 'carte logée' WHEN b.mandatId IS NOT NULL THEN 'mandat'
+                    ELSE 'virement' END AS payment,
+  count(*) AS entities, count(DISTINCT _id) AS accounts,
+  count(*) FILTER (WHERE b.mandatId IS NOT NULL AND b.mandatId <> '') AS with_mandate
+FROM e GROUP BY ALL""",
+    "shared_corporate_codes": """
+WITH p AS (SELECT DISTINCT unnest(corporateCodes) AS code, _id FROM societies)
+SELECT code, count(*) AS accounts, list_sort(list(_id)) AS account_ids
+FROM p WHERE code IS NOT NULL GROUP BY code HAVING count(*) >= 2""",
+    "negotiated_code_usage": """
+WITH r AS (SELECT _id, settings.hotel.SAB AS hotel, settings.flight.sabre.vendor AS flights FROM societies
+           WHERE status = 0 AND (name IS NULL OR NOT regexp_matches(name, 'newrest', 'i'))),
+c AS (SELECT 'hotel' AS kind, unnest(hotel) AS code, _id FROM r
+      UNION ALL SELECT 'flight', unnest(flights), _id FROM r)
+SELECT kind, code, count(DISTINCT _id) AS accounts FROM c WHERE code IS NOT NULL GROUP BY ALL""",
+    "account_settings_flat": """
+SELECT _id AS societyId, CAST(coalesce(len(settings.subscriptions), 0) AS INTEGER) AS plans,
+  list_filter(list_transform(settings.subscriptions, lambda x: x.name), lambda n: n IS NOT NULL) AS plan_names,
+  CAST(coalesce(len(settings.hotel.SAB), 0) AS INTEGER) AS hotel_codes,
+  CAST(coalesce(len(settings.flight.sabre.vendor), 0) AS INTEGER) AS flight_vendors,
+  settings.amex.cardHolderName IS NOT NULL AS has_card, settings.config.ssoConnect AS sso,
+  CAST(coalesce(len(billings), 0) AS INTEGER) AS entities,
+  CAST(coalesce(len(list_filter(billings, lambda b: b.mandatId IS NOT NULL AND b.mandatId <> '')), 0) AS INTEGER) AS mandates
+FROM societies""",
+    "plan_price_check": """
+WITH b AS (
+  SELECT _id AS societyId, sub_price,
+    CASE WHEN regexp_full_match(trim(sub_price), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+         THEN CAST(trim(sub_price) AS DOUBLE) END AS sub_price_value,
+    list_filter(settings.subscriptions, lambda x: x.price.amount IS NOT NULL)[1].price.amount AS pack_price
+  FROM societies WHERE status = 0)
+SELECT societyId, sub_price, sub_price_value, pack_price,
+  CASE WHEN sub_price_value IS NULL THEN 'unparsable' ELSE 'mismatch' END AS state
+FROM b WHERE pack_price IS NOT NULL AND (sub_price_value IS NULL OR sub_price_value <> CAST(pack_price AS DOUBLE))""",
+    "ingest_billings": """
+SELECT _id, companyId,
+  CASE WHEN regexp_full_match(companyId, '[0-9a-fA-F]{24}') THEN lower(companyId) END AS account_id,
+  CASE WHEN companyId IS NULL THEN 'missing'
+       WHEN NOT regexp_full_match(companyId, '[0-9a-fA-F]{24}') THEN 'malformed'
+       WHEN lower(companyId) NOT IN (SELECT _id FROM societies) THEN 'orphan' ELSE 'ok' END AS ref_state,
+  status, lower(trim(status)) AS status_norm, raison, address.label AS address, service, mandatId, createdAt
+FROM billings""",
+    "entity_reconciliation": """
+WITH e AS (SELECT _id AS account, unnest(billings) AS b, generate_subscripts(billings, 1) AS pos FROM societies),
+emb AS (SELECT * FROM (SELECT b._id AS entity_id, account, b.raison AS raison,
+          row_number() OVER (PARTITION BY b._id ORDER BY account, pos) AS rn FROM e) WHERE rn = 1),
+col AS (SELECT _id AS entity_id, CASE WHEN regexp_full_match(companyId, '[0-9a-fA-F]{24}') THEN lower(companyId) END AS account,
+          raison FROM billings)
+SELECT coalesce(emb.entity_id, col.entity_id) AS entity_id,
+  CASE WHEN emb.entity_id IS NOT NULL AND col.entity_id IS NOT NULL THEN 'both'
+       WHEN emb.entity_id IS NOT NULL THEN 'embedded_only' ELSE 'collection_only' END AS "where",
+  emb.account AS embedded_account, col.account AS collection_account,
+  CASE WHEN emb.entity_id IS NOT NULL AND col.entity_id IS NOT NULL THEN emb.raison IS NOT DISTINCT FROM col.raison END AS same_raison,
+  CASE WHEN emb.entity_id IS NOT NULL AND col.entity_id IS NOT NULL THEN emb.account IS NOT DISTINCT FROM col.account END AS same_account
+FROM emb FULL OUTER JOIN col ON emb.entity_id = col.entity_id""",
+}
+
+
+def unbilled_accounts_sql(monthly_spend_sql: str) -> str:
+    """DuckDB statement of the unbilled active accounts."""
+    return f"""
+WITH ms AS ({monthly_spend_sql}),
+cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) AS rn FROM bills) WHERE rn = 1)
+SELECT s._id AS societyId, replace(s.name, '+Simple', 'Plus Simple') AS societyName, s.createdAt,
+  (SELECT count(*) FROM cur WHERE regexp_full_match(cur.societyId, '[0-9a-fA-F]{{24}}') AND lower(cur.societyId) = s._id) AS other_bills
+FROM societies s WHERE s.status = 0 AND s._id NOT IN (SELECT societyId FROM ms)"""

@@ -1,6 +1,6 @@
 """Table writers.
 
-Executors write their own partitions; nothing passes through the driver.
+Executors write their own partitions; nothing passes through the Spark driver.
 Every writer overwrites whole tables (or, for partitioned tables, whole
 partitions), so reruns never leave old rows behind.
 """
