@@ -7,7 +7,9 @@ under their own names.  The tests compare each query with its statement.
 
 from __future__ import annotations
 
-from billscope.plans import accounts, bills, consumption, crm, entities, history, merged, portfolio, quality
+from billscope.plans import (
+    accounts, bills, consumption, crm, crm_links, entities, history, merged, portfolio, quality,
+)
 
 
 def oracle_queries() -> dict[str, str]:
@@ -33,5 +35,7 @@ def oracle_queries() -> dict[str, str]:
         **portfolio.portfolio_sql(ms),
         **quality.QUALITY_SQL,
         **entities.ENTITY_SQL,
+        **crm_links.crm_links_sql(ms),
+        "spend_restatements": quality.spend_restatements_sql(ms),
         "unbilled_accounts": entities.unbilled_accounts_sql(ms),
     }

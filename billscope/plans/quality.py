@@ -223,3 +223,16 @@ SELECT f._id, f.n AS versions, f.updatedAt AS first_updated, l.updatedAt AS last
   f.societyId IS DISTINCT FROM l.societyId AS society_changed
 FROM r f JOIN r l ON l._id = f._id AND l.b = 1 WHERE f.a = 1 AND f.n >= 2""",
 }
+
+
+def spend_restatements_sql(monthly_spend_sql: str, cut: str = "2026-06-01 00:00:00+00") -> str:
+    """DuckDB statement of the restatements: monthly spend over rows landed
+    by ``cut`` against monthly spend over all rows."""
+    before_sql = monthly_spend_sql.replace("FROM bills", f"FROM bills WHERE landedAt <= TIMESTAMPTZ '{cut}'")
+    return f"""
+WITH a AS ({monthly_spend_sql}), b AS ({before_sql})
+SELECT coalesce(a.societyId, b.societyId) AS societyId, coalesce(a.yearMonth, b.yearMonth) AS yearMonth,
+  b.totalAmount AS amount_before, a.totalAmount AS amount_after,
+  CAST(coalesce(a.totalAmount, 0) - coalesce(b.totalAmount, 0) AS DECIMAL(18,2)) AS change
+FROM a FULL OUTER JOIN b ON a.societyId = b.societyId AND a.yearMonth = b.yearMonth
+WHERE a.totalAmount IS DISTINCT FROM b.totalAmount"""
