@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from billscope.functions.fiscal import (
     FISCAL_MONTH_NAMES, FISCAL_START_MONTH, FISCAL_YEAR_RANGES,
@@ -35,31 +35,34 @@ def consumption_report(spend: DataFrame, with_pair_flag: bool = False,
 
     Each account gets its monthly spend rows, labelled by fiscal month, plus a
     placeholder row (null yearMonth) for each fiscal month it was never billed
-    in, in any year.  Placeholders come from one aggregate per account (a
-    12-bit mask of billed calendar months) exploded against the 12 months, so
-    no join against a calendar grid is needed.
+    in, in any year.  Placeholders come from a 12-bit mask of the account's
+    billed calendar months, computed in the same window pass as the rows,
+    so neither a calendar join nor a second pass over spend is needed.
 
     ``warning`` is 3 on rows covered by a zero-sum run of 3 consecutive rows
     (rows ordered by yearMonth, then placeholders by fiscal month).  With
     ``with_pair_flag``, rows covered by a zero-sum pair but by no such triple
     get 2.
     """
+    acc = Window.partitionBy("societyId")
     rows = spend.select(
         "societyName", "societyId", "yearMonth", "totalAmount",
-        fiscal_position("month", start).alias("pos"))
-    masks = spend.groupBy("societyId").agg(
-        _account_names(spend),
-        F.bit_or(_bit(F.col("month"))).alias("mask"))
-    months = F.array(*[F.lit(calendar_month_of_position(p, start)) for p in range(1, 13)])
-    placeholders = masks.select(
-        "societyName", "societyId",
-        F.posexplode(months).alias("p0", "cal")
-    ).where(F.col("mask").bitwiseAND(_bit(F.col("cal"))) == 0).select(
-        "societyName", "societyId",
-        F.lit(None).cast("string").alias("yearMonth"),
-        F.lit(None).cast("decimal(18,2)").alias("totalAmount"),
-        (F.col("p0") + 1).alias("pos"))
-    grid = rows.unionByName(placeholders)
+        fiscal_position("month", start).alias("pos"),
+        F.bit_or(_bit(F.col("month"))).over(acc).alias("mask"),
+        F.row_number().over(acc.orderBy("yearMonth")).alias("rn"))
+    own = F.array(F.struct("yearMonth", "totalAmount", "pos"))
+    missing = F.filter(F.array(*[
+        F.struct(F.lit(None).cast("string").alias("yearMonth"),
+                 F.lit(None).cast("decimal(18,2)").alias("totalAmount"),
+                 F.lit(p).alias("pos"),
+                 F.lit(calendar_month_of_position(p, start)).alias("cal")) for p in range(1, 13)]),
+        lambda x: F.col("mask").bitwiseAND(_bit(x["cal"])) == 0)
+    placeholders = F.transform(missing, lambda x: F.struct(
+        x["yearMonth"].alias("yearMonth"), x["totalAmount"].alias("totalAmount"), x["pos"].alias("pos")))
+    items = F.when(F.col("rn") == 1, F.concat(own, placeholders)).otherwise(own)
+    # The account's first row also carries its placeholders, so the grid
+    # comes from one window pass and stays partitioned by account.
+    grid = rows.select("societyName", "societyId", F.inline(items))
 
     w = by_account([F.col("yearMonth").asc_nulls_last(), F.col("pos").asc()])
     in3 = zero_sum_run_flag(F.col("totalAmount"), w, 3)

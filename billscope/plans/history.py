@@ -69,12 +69,20 @@ def top_accounts_by_fiscal_year(fiscal: DataFrame, k: int = 20) -> DataFrame:
 
 def _dense_months(spend: DataFrame) -> DataFrame:
     """Every calendar month from each account's first to last month, with
-    its total (0 when absent), clustered by account."""
-    idx = spend.select("societyId", month_index("yearMonth").alias("m"), "totalAmount")
-    span = idx.groupBy("societyId").agg(F.min("m").alias("lo"), F.max("m").alias("hi"))
-    filler = span.select("societyId", F.explode(F.sequence("lo", "hi")).alias("m"), _zero().alias("totalAmount"))
-    return idx.unionByName(filler).repartition("societyId").groupBy("societyId", "m").agg(
-        F.sum("totalAmount").cast("decimal(18,2)").alias("month_total"))
+    its total (0 when absent), clustered by account.
+
+    The account's first row carries zero fillers for its whole span; the
+    per-(account, month) sum then needs no further shuffle, since rows are
+    already partitioned by account."""
+    acc = Window.partitionBy("societyId")
+    idx = spend.select("societyId", month_index("yearMonth").alias("m"), "totalAmount",
+                       F.min(month_index("yearMonth")).over(acc).alias("lo"),
+                       F.max(month_index("yearMonth")).over(acc).alias("hi"),
+                       F.row_number().over(acc.orderBy("yearMonth")).alias("rn"))
+    own = F.array(F.struct(F.col("m").alias("m"), F.col("totalAmount").alias("amt")))
+    fill = F.transform(F.sequence("lo", "hi"), lambda x: F.struct(x.alias("m"), _zero().alias("amt")))
+    cells = idx.select("societyId", F.inline(F.when(F.col("rn") == 1, F.concat(own, fill)).otherwise(own)))
+    return cells.groupBy("societyId", "m").agg(F.sum("amt").cast("decimal(18,2)").alias("month_total"))
 
 
 def rolling_12m_spend(spend: DataFrame) -> DataFrame:
@@ -167,16 +175,22 @@ def alert_history(spend: DataFrame, first: str = "2023-04", last: str = "2026-06
         raise ValueError("use a day after the 1st: the window then has lookback_months months")
     cap = lookback_months
     lo, hi = month_index(F.lit(first)), month_index(F.lit(last))
-    rows = spend.select("societyId", "societyName", month_index("yearMonth").alias("m"), "totalAmount")
+    rows = spend.select("societyId", "societyName", month_index("yearMonth").alias("m"),
+                        (F.col("totalAmount") != 0).alias("loud"))
     w = Window.partitionBy("societyId").orderBy("m")
-    loud = rows.where(F.col("totalAmount") != 0)
-    # Gap before each non-zero month: months strictly between it and the previous non-zero month.
-    gaps = loud.select("societyId", "societyName", F.lag("m").over(w).alias("a"), F.col("m").alias("b"))
-    tail = rows.groupBy("societyId").agg(
-        F.max("societyName").alias("societyName"),
-        F.max(F.when(F.col("totalAmount") != 0, F.col("m"))).alias("a")
-    ).select("societyId", "societyName", "a", F.lit(None).cast("int").alias("b"))
-    segments = gaps.unionByName(tail)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    prev_loud = F.max(F.when(F.col("loud"), F.col("m"))).over(before)
+    last_loud = F.max(F.when(F.col("loud"), F.col("m"))).over(upto)
+    is_last = F.lead("m").over(w).isNull()
+    # Each non-zero month closes the gap after the previous one; the
+    # account's last row opens the gap after its last non-zero month.
+    marked = rows.select("societyId", "societyName", "loud", "m", prev_loud.alias("p"),
+                         last_loud.alias("l"), is_last.alias("is_last"))
+    gap = F.struct(F.col("p").alias("a"), F.col("m").alias("b"))
+    tail_seg = F.struct(F.col("l").alias("a"), F.lit(None).cast("int").alias("b"))
+    segs = F.array_compact(F.array(F.when(F.col("loud"), gap), F.when(F.col("is_last"), tail_seg)))
+    segments = marked.select("societyId", "societyName", F.inline(segs))
     start = F.greatest(F.coalesce(F.col("a") + min_streak, lo), lo)
     end = F.least(F.coalesce(F.col("b") - 1, hi), hi)
     months = segments.where(start <= end).select(
