@@ -2,8 +2,10 @@
 
 State, in a :class:`~billscope.sinks.batches.BatchTables` folder:
 
-* ``versions``: the current version of every bill seen so far (only the
-  fields spend needs), partitioned by a hash bucket of ``_id``;
+* ``versions``: the current version of every bill seen so far, partitioned
+  by the leading hex digits of ``_id``.  Document ids start with their
+  creation time, so new bills and revisions of recent bills fall in a few
+  recent buckets, and a batch rewrites only those;
 * ``cells``: per (account key, month) the exact spend total and the number
   of qualifying bills, partitioned by month.  Cells whose count falls to 0
   stay as rows and are filtered out on read.
@@ -20,7 +22,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, IntegerType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from billscope import schemas
 from billscope.functions import object_id_key, utc_month
@@ -28,11 +30,12 @@ from billscope.operators.versions import latest_versions
 from billscope.plans.bills import SPEND_CUTOFF, SUMMARY_BILL_TYPE, label_accounts, spend_rows
 from billscope.sinks.batches import BatchTables
 
-#: Number of hash buckets of the bill-version state.
-VERSION_BUCKETS = 64
+#: Leading characters of ``_id`` that name a bucket of the bill-version
+#: state.  Three hex digits of an id's creation time span about 12 days.
+ID_PREFIX = 3
 
 VERSIONS = StructType([
-    StructField("bucket", IntegerType()),
+    StructField("bucket", StringType()),
     *schemas.BILLS.fields,
 ])
 CELLS = StructType([
@@ -43,8 +46,9 @@ CELLS = StructType([
 ])
 
 
-def _bucket(buckets: int) -> F.Column:
-    return F.pmod(F.xxhash64("_id"), F.lit(buckets)).cast("int")
+def id_bucket(prefix: int = ID_PREFIX) -> F.Column:
+    """Bucket of a document id: its first ``prefix`` characters, lower-cased."""
+    return F.lower(F.substring("_id", 1, prefix))
 
 
 def contributions(versions: DataFrame, sign: int, bill_type: str = SUMMARY_BILL_TYPE,
@@ -61,9 +65,9 @@ def contributions(versions: DataFrame, sign: int, bill_type: str = SUMMARY_BILL_
 class IncrementalSpend:
     """Monthly spend state under ``root``, updated one batch at a time."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = VERSION_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str, prefix: int = ID_PREFIX):
         self.spark = spark
-        self.buckets = buckets
+        self.prefix = prefix
         self.tables = BatchTables(spark, root, {"versions": (VERSIONS, "bucket"), "cells": (CELLS, "yearMonth")})
 
     def apply(self, batch_id: str, copies: DataFrame, high_water=None) -> bool:
@@ -73,7 +77,7 @@ class IncrementalSpend:
     def _merge(self, copies: DataFrame) -> dict[str, DataFrame]:
         t = self.tables
         batch = latest_versions(copies.select(*schemas.BILLS.fieldNames()), "_id", "updatedAt") \
-            .withColumn("bucket", _bucket(self.buckets))
+            .withColumn("bucket", id_bucket(self.prefix))
         buckets = t.touched(batch, "bucket")
         stored = t.read("versions", buckets)
         old = stored.join(batch.select("_id"), "_id", "left_semi")

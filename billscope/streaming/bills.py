@@ -5,15 +5,15 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType, IntegerType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from billscope import schemas
 from billscope.functions import is_object_id, utc_date
-from billscope.plans.incremental import IncrementalSpend, VERSION_BUCKETS
+from billscope.plans.incremental import ID_PREFIX, IncrementalSpend, id_bucket
 from billscope.sinks.batches import BatchTables
 
 LATE = StructType([
-    StructField("bucket", IntegerType()),
+    StructField("bucket", StringType()),
     StructField("_id", schemas.BILLS["_id"].dataType),
     StructField("updatedAt", schemas.BILLS["updatedAt"].dataType),
     StructField("societyId", schemas.BILLS["societyId"].dataType),
@@ -32,10 +32,11 @@ def bill_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
 
 class LateVersions:
     """Per bill version (_id, updatedAt), its earliest landing time, kept in
-    hash buckets of ``_id``; late versions are selected on read."""
+    buckets of the id's leading (creation-time) digits; late versions are
+    selected on read."""
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = VERSION_BUCKETS):
-        self.buckets = buckets
+    def __init__(self, spark: SparkSession, root: str, prefix: int = ID_PREFIX):
+        self.prefix = prefix
         self.tables = BatchTables(spark, root, {"versions": (LATE, "bucket")})
 
     def apply(self, batch_id: str, copies: DataFrame) -> bool:
@@ -46,7 +47,7 @@ class LateVersions:
         batch = copies.groupBy("_id", "updatedAt").agg(
             F.min("landedAt").alias("landedAt"),
             F.first("societyId").alias("societyId"), F.first("createdAt").alias("createdAt"),
-        ).withColumn("bucket", F.pmod(F.xxhash64("_id"), F.lit(self.buckets)).cast("int")).select(*names)
+        ).withColumn("bucket", id_bucket(self.prefix)).select(*names)
         stored = self.tables.read("versions", self.tables.touched(batch, "bucket"))
         merged = stored.unionByName(batch).groupBy("bucket", "_id", "updatedAt").agg(
             F.min("landedAt").alias("landedAt"),
