@@ -214,3 +214,16 @@ cur AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY up
 SELECT s._id AS societyId, replace(s.name, '+Simple', 'Plus Simple') AS societyName, s.createdAt,
   (SELECT count(*) FROM cur WHERE regexp_full_match(cur.societyId, '[0-9a-fA-F]{{24}}') AND lower(cur.societyId) = s._id) AS other_bills
 FROM societies s WHERE s.status = 0 AND s._id NOT IN (SELECT societyId FROM ms)"""
+
+
+def entity_cluster_spend(clusters: DataFrame, spend: DataFrame) -> DataFrame:
+    """Size and spend of each cluster of accounts sharing billing entities:
+    accounts, billed accounts, total spend and billed months span."""
+    per_account = spend.groupBy("societyId").agg(
+        F.sum("totalAmount").alias("total"), F.min("yearMonth").alias("first_month"),
+        F.max("yearMonth").alias("last_month"))
+    j = clusters.join(per_account, "societyId", "left")
+    return j.groupBy("cluster_id").agg(
+        F.count(F.lit(1)).alias("accounts"), F.count("total").alias("billed_accounts"),
+        F.coalesce(F.sum("total"), F.lit(0)).cast("decimal(18,2)").alias("total"),
+        F.min("first_month").alias("first_month"), F.max("last_month").alias("last_month"))

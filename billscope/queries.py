@@ -357,3 +357,16 @@ def spend_forecast(spark: SparkSession, root: str) -> DataFrame:
 def account_segments(spark: SparkSession, root: str) -> DataFrame:
     return models.account_segments(monthly_spend(spark, root), billing_entities(spark, root),
                                    read_societies(spark, root))
+
+
+def spend_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    from billscope.sinks.tables import work_root
+
+    work_root(spark)
+    # Every backtest origin reads the same spend: compute it once and cut
+    # its lineage in the checkpoint folder.
+    return models.spend_forecast_accuracy(monthly_spend(spark, root).checkpoint())
+
+
+def entity_cluster_spend(spark: SparkSession, root: str) -> DataFrame:
+    return entities.entity_cluster_spend(entity_account_clusters(spark, root), monthly_spend(spark, root))

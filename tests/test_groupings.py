@@ -110,3 +110,19 @@ def test_segments_cover_every_account(spark):
     ms = queries.monthly_spend(spark, ODD)
     assert seg.select("societyId").distinct().count() == seg.count() == ms.select("societyId").distinct().count()
     assert 1 < seg.select("segment").distinct().count() <= 4
+
+
+def test_forecast_accuracy_report(spark):
+    acc = queries.spend_forecast_accuracy(spark, ODD)
+    rows = acc.collect()
+    assert len(rows) == 18 and {r["step"] for r in rows} == {1, 2, 3}
+    assert all(r["rmse"] >= 0 and r["mae"] <= r["rmse"] + 1e-9 for r in rows)
+
+
+def test_cluster_spend_adds_up(spark):
+    clusters = queries.entity_account_clusters(spark, ODD)
+    per = queries.entity_cluster_spend(spark, ODD)
+    assert per.agg(F.sum("accounts")).first()[0] == clusters.count()
+    ms = queries.monthly_spend(spark, ODD)
+    expect = ms.join(clusters, "societyId", "left_semi").agg(F.sum("totalAmount")).first()[0]
+    assert per.agg(F.sum("total")).first()[0] == expect
