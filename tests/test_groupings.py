@@ -126,3 +126,54 @@ def test_cluster_spend_adds_up(spark):
     ms = queries.monthly_spend(spark, ODD)
     expect = ms.join(clusters, "societyId", "left_semi").agg(F.sum("totalAmount")).first()[0]
     assert per.agg(F.sum("total")).first()[0] == expect
+
+
+def crm_bodies(spark, orgs, run="2026-06-01 06:00:00"):
+    """Made-up CRM responses: one refused call, then one page of ``orgs``."""
+    from datetime import datetime
+    import json as _json
+    t = datetime.fromisoformat(run)
+    rows = [(1, t, t, 0, 429, _json.dumps({"success": False, "data": None, "errorCode": 429})),
+            (2, t, t, 0, 200, _json.dumps({"success": True, "data": orgs}, ensure_ascii=False))]
+    return spark.createDataFrame(rows, schemas.CRM_RESPONSES)
+
+
+def test_crm_name_match_folds_names(spark):
+    from billscope.plans.crm_links import crm_name_match
+    soc = societies_with(spark, [("s1", "Café  du Port", []), ("s2", "CAFÉ DU PORT", []),
+                                 ("s3", "Nord", []), ("s4", None, [])])
+    orgs = [{"id": 1, "name": " café du port ", "cf_society": None, "update_time": "2026-01-01 00:00:00"},
+            {"id": 2, "name": "nord", "cf_society": "", "update_time": "2026-01-01 00:00:00"},
+            {"id": 3, "name": "Nord", "cf_society": "s3", "update_time": "2026-01-01 00:00:00"},
+            {"id": 4, "name": "", "cf_society": None, "update_time": "2026-01-01 00:00:00"}]
+    got = sorted((r["org_id"], r["societyId"], r["candidates"])
+                 for r in crm_name_match(soc, crm_bodies(spark, orgs)).collect())
+    assert got == [(1, "s1", 2), (1, "s2", 2), (2, "s3", 1)]
+
+
+def test_ingest_societies_quarantines_bad_ids(spark):
+    from billscope.plans.ingest import ingest_societies
+    soc = societies_with(spark, [("5c877c180100003c5a000000", "a", [("R", "M")]),
+                                 ("5C877C180100003C5A000001", "b", []), ("bad", "c", [])])
+    landed, quarantine = ingest_societies(soc)
+    assert [r["_id"] for r in landed.collect()] == ["5c877c180100003c5a000000"]
+    assert sorted(r["_id"] for r in quarantine.collect()) == ["5C877C180100003C5A000001", "bad"]
+    row = landed.first()
+    assert row["entity_count"] == 1 and row["billings"][0]["raison"] == "R" and row["status_known"]
+
+
+def test_ingest_societies_on_data(spark):
+    landed = queries.ingest_societies(spark, ODD)
+    raw = read_societies(spark, ODD)
+    good = raw.where(F.col("_id").rlike("^[0-9a-f]{24}$"))
+    assert landed.count() == good.count()
+    sample = {r["_id"]: r for r in landed.collect()}
+    for r in good.collect():
+        got = sample[r["_id"]]
+        assert got["second_id"] == r["id"] and got["name"] == r["name"]
+        assert got["entity_count"] == len(r["billings"] or [])
+        subs = (r["settings"] or {})["subscriptions"] if r["settings"] else None
+        if subs is None:
+            assert got["subscriptions"] is None
+        else:
+            assert [s["name"] for s in got["subscriptions"]] == [s["name"] for s in subs]
