@@ -107,18 +107,18 @@ def exact_spend_quantiles(spend: DataFrame) -> DataFrame:
                           F.row_number().over(w).alias("r"),
                           F.count(F.lit(1)).over(Window.partitionBy("yearMonth")).alias("n"))
     aggs = [F.max("n").alias("accounts")]
+    near = None
     for name, p in (("median", 0.5), ("p90", 0.9)):
-        pos = F.lit(1.0) + F.lit(p) * (F.col("n") - 1)
-        lo = F.floor(pos)
-        frac = pos - lo
+        # Interpolation point p(n - 1) between 0-based order statistics.
+        pos = F.lit(p) * (F.col("n") - 1).cast("double")
+        lo = F.floor(pos) + 1
+        frac = pos - F.floor(pos)
         lo_v = F.max(F.when(F.col("r") == lo, F.col("v")))
         hi_v = F.max(F.when(F.col("r") == F.least(lo + 1, F.col("n")), F.col("v")))
         aggs += [lo_v.alias(f"{name}_lo"), hi_v.alias(f"{name}_hi"), F.max(frac).alias(f"{name}_f")]
-    near = ranked.where(
-        (F.col("r") >= F.floor(F.lit(1.0) + F.lit(0.5) * (F.col("n") - 1)))
-        & (F.col("r") <= F.floor(F.lit(1.0) + F.lit(0.5) * (F.col("n") - 1)) + 1)
-        | (F.col("r") >= F.floor(F.lit(1.0) + F.lit(0.9) * (F.col("n") - 1)))
-        & (F.col("r") <= F.floor(F.lit(1.0) + F.lit(0.9) * (F.col("n") - 1)) + 1))
+        band = (F.col("r") >= lo) & (F.col("r") <= lo + 1)
+        near = band if near is None else near | band
+    near = ranked.where(near)
     out = near.groupBy("yearMonth").agg(*aggs)
     q = {name: F.col(f"{name}_lo") + F.col(f"{name}_f") * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))
          for name in ("median", "p90")}
@@ -189,8 +189,17 @@ c AS (SELECT fiscal_year, total, sum(total) OVER (PARTITION BY fiscal_year ORDER
 SELECT fiscal_year, count(*) AS accounts, min(n) FILTER (WHERE cum >= 0.8 * yt) AS accounts_needed,
   min(n) FILTER (WHERE cum >= 0.8 * yt) / count(*) AS account_share, CAST(max(yt) AS DECIMAL(18,2)) AS year_total
 FROM c GROUP BY fiscal_year""",
-        "exact_spend_quantiles": ms + """
-SELECT yearMonth, count(*) AS accounts,
-  quantile_cont(CAST(totalAmount AS DOUBLE), 0.5) AS median, quantile_cont(CAST(totalAmount AS DOUBLE), 0.9) AS p90
-FROM ms GROUP BY yearMonth""",
+        "exact_spend_quantiles": ms + """,
+r AS (SELECT yearMonth, CAST(totalAmount AS DOUBLE) AS v, count(*) OVER (PARTITION BY yearMonth) AS n,
+        row_number() OVER (PARTITION BY yearMonth ORDER BY totalAmount) AS rn FROM ms),
+k AS (SELECT DISTINCT yearMonth, n, 0.5 * CAST(n - 1 AS DOUBLE) AS pm, 0.9 * CAST(n - 1 AS DOUBLE) AS pp FROM r),
+s AS (SELECT k.yearMonth, k.n, k.pm, k.pp,
+        max(r.v) FILTER (WHERE r.rn = floor(k.pm) + 1) AS m_lo,
+        max(r.v) FILTER (WHERE r.rn = least(floor(k.pm) + 2, k.n)) AS m_hi,
+        max(r.v) FILTER (WHERE r.rn = floor(k.pp) + 1) AS p_lo,
+        max(r.v) FILTER (WHERE r.rn = least(floor(k.pp) + 2, k.n)) AS p_hi
+      FROM k JOIN r USING (yearMonth) GROUP BY ALL)
+SELECT yearMonth, n AS accounts, m_lo + (pm - floor(pm)) * (m_hi - m_lo) AS median,
+  p_lo + (pp - floor(pp)) * (p_hi - p_lo) AS p90
+FROM s""",
     }
