@@ -275,3 +275,25 @@ SELECT societyId, societyName, lpad(CAST(pos AS VARCHAR), 2, '0') || '-' || name
        END AS variation_pct
 FROM cells
 """
+
+
+def inactivity_alerts_dense(spend: DataFrame, as_of: date, lookback_months: int = 6,
+                            min_streak: int = 2) -> DataFrame:
+    """The inactivity alerts built on a dense calendar, step by step: fill
+    the window months an account lacks with zero rows, measure zero runs,
+    keep the run on as_of's month, then the top row per account.  Gives the
+    same rows as :func:`inactivity_alerts`, which needs one aggregate only."""
+    from billscope.operators.timeseries import fill_missing_months, top1_per_group, with_zero_streak
+
+    window = alert_window(as_of, lookback_months)
+    current = window[-1]
+    rows = spend.select("societyId", "societyName", "yearMonth", "totalAmount")
+    # Every account with spend in any month takes part, even one first
+    # billed after as_of: its window months are all absent, so all zero.
+    dense = fill_missing_months(rows, window)
+    in_window = with_zero_streak(dense.where(F.col("yearMonth").isin(window)))
+    marked = in_window.withColumn("warning_month", F.when(
+        (F.col("yearMonth") == current) & (F.col("streak") >= min_streak), F.col("streak")).cast("int"))
+    top = top1_per_group(marked, "societyId", "warning_month", "yearMonth")
+    return top.select(F.lit(0).cast("decimal(18,2)").alias("totalAmount"), "societyName", "societyId",
+                      "yearMonth", "warning_month")

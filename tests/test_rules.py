@@ -129,3 +129,23 @@ def test_sheet_text_and_numbers(spark):
 def test_coerce_number(spark, text, value):
     df = spark.createDataFrame([(text,)], "p string")
     assert df.select(coerce_number(F.col("p"), df.schema["p"].dataType)).first()[0] == value
+
+
+@pytest.mark.parametrize("as_of", [date(2026, 6, 15), date(2026, 6, 1), date(2025, 12, 31), date(2024, 3, 1)])
+def test_dense_alert_form_equals_short_form(spark, as_of):
+    from billscope import queries
+    from billscope.plans.consumption import inactivity_alerts_dense
+    from tests.compare import spark_rows
+    from tests.conftest import data_dir
+    ms = queries.monthly_spend(spark, data_dir("odd"))
+    assert spark_rows(inactivity_alerts_dense(ms, as_of)) == spark_rows(inactivity_alerts(ms, as_of))
+
+
+def test_fill_missing_months_is_idempotent(spark):
+    from billscope.operators.timeseries import fill_missing_months
+    from tests.compare import spark_rows
+    ms = spend_rows(spark, [("a", "2026-01", "5"), ("a", "2025-06", "0"), ("b", "2026-03", "-1")])
+    window = ["2026-01", "2026-02", "2026-03"]
+    once = fill_missing_months(ms, window)
+    assert spark_rows(fill_missing_months(once, window)) == spark_rows(once)
+    assert once.count() == 7 and once.where("yearMonth = '2025-06'").count() == 1
