@@ -172,3 +172,18 @@ FROM cur
 WHERE createdAt IS NULL
    OR (societyId IS NOT NULL AND NOT regexp_full_match(societyId, '[0-9a-fA-F]{24}'))
 """
+
+
+def monthly_spend_from_current(current: DataFrame, societies: DataFrame,
+                               bill_type: str = SUMMARY_BILL_TYPE,
+                               cutoff: datetime = SPEND_CUTOFF) -> DataFrame:
+    """Monthly spend from the landed current-bill table (:func:`clean_bills`
+    output, partitioned by ``month``): versions are already reduced and keys
+    normalised, so this is a filter and one aggregate.  The month condition
+    lets the scan skip partitions before the cut-off."""
+    first_month = cutoff.astimezone(timezone.utc).strftime("%Y-%m")
+    q = current.where(
+        (F.col("month") >= first_month) & (F.col("type") == F.lit(bill_type))
+        & (F.col("createdAt") > F.lit(cutoff)) & F.col("societyId").isNotNull()
+    ).select(F.col("societyId").alias("key"), F.col("month").alias("yearMonth"), "amount")
+    return spend_rows(label_accounts(monthly_totals(q), societies))

@@ -29,3 +29,14 @@ def test_landing_jobs_write_their_tables(spark, scratch):
     audit = spark.read.parquet(f"{scratch}/crm_call_audit").collect()
     assert crm["crm_pages"] == queries.crm_pages(spark, ODD).count()
     assert sum(r["refused"] for r in audit) >= 1
+
+
+def test_spend_from_landed_bills_equals_spend_from_copies(spark, scratch):
+    from billscope.plans.bills import monthly_spend_from_current
+    from billscope.sources import read_societies
+    jobs.land_bills(spark, ODD, scratch)
+    landed = spark.read.parquet(f"{scratch}/bills")
+    got = monthly_spend_from_current(landed, read_societies(spark, ODD))
+    assert spark_rows(got) == spark_rows(queries.monthly_spend(spark, ODD))
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(month" in plan
