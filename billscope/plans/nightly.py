@@ -29,9 +29,14 @@ class NightlyRun:
     """One run of every report for ``as_of``, from the landed tables in
     ``source_root`` to tables under ``out_root``."""
 
-    def __init__(self, spark: SparkSession, source_root: str, out_root: str, as_of: date):
+    def __init__(self, spark: SparkSession, source_root: str, out_root: str, as_of: date,
+                 current_bills: str | None = None):
+        """``current_bills`` optionally names the landed current-bill table
+        (written by :func:`billscope.jobs.land_bills`); monthly spend is then
+        read from it instead of reducing the raw bill copies again."""
         self.spark = spark
         self.source_root = source_root
+        self.current_bills = current_bills
         self.as_of = as_of
         self.root = f"{out_root.rstrip('/')}/{as_of.isoformat()}"
 
@@ -60,7 +65,7 @@ class NightlyRun:
             return write_table(df, f"{self.root}/{step}")
 
         steps = {
-            "monthly_spend": lambda: save(bills.monthly_spend(read_bills(s, src), read_societies(s, src))),
+            "monthly_spend": lambda: save(self._monthly_spend()),
             "consumption_report": lambda: save(consumption.consumption_report(self.table("monthly_spend"))),
             "inactivity_alerts": lambda: save(consumption.inactivity_alerts(self.table("monthly_spend"), self.as_of)),
             "account_base": lambda: save(accounts.account_base(read_societies(s, src))),
@@ -74,6 +79,12 @@ class NightlyRun:
         }
         return steps[step]
 
+    def _monthly_spend(self) -> DataFrame:
+        societies = read_societies(self.spark, self.source_root)
+        if self.current_bills:
+            return bills.monthly_spend_from_current(self.spark.read.parquet(self.current_bills), societies)
+        return bills.monthly_spend(read_bills(self.spark, self.source_root), societies)
+
     def _publish(self) -> int:
         report = publish.publish_workbooks(
             self.spark, f"{self.root}/published", self.table("merged_report"),

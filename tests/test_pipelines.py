@@ -170,3 +170,13 @@ def test_crm_org_latest_against_python(spark):
         assert g["manager_name"] == (o.get("cf_manager") or {}).get("name")
         assert norm(g["first_seen"]) == norm(e["first"]) and norm(g["last_seen"]) == norm(e["last"])
         assert g["in_latest_run"] == (e["last"] == latest_run)
+
+
+def test_nightly_run_from_landed_bills(spark, scratch):
+    from billscope import jobs
+    jobs.land_bills(spark, ODD, f"{scratch}/landed")
+    as_of = date(2026, 6, 15)
+    a = {r["step"]: r["rows"] for r in NightlyRun(spark, ODD, f"{scratch}/a", as_of).run().collect()}
+    b = {r["step"]: r["rows"] for r in NightlyRun(spark, ODD, f"{scratch}/b", as_of,
+                                                   current_bills=f"{scratch}/landed/bills").run().collect()}
+    assert a == b
