@@ -9,7 +9,7 @@ partition it touches.  Applying it has three idempotent phases:
    half-applied state);
 2. apply: overwrite the touched partitions of each table from the staged
    copy (dynamic partition overwrite; safe to repeat);
-3. log: record the batch id and its high-water mark.
+3. log: record the batch and its high-water mark in its own log folder.
 
 Dynamic overwrite only replaces partitions that receive rows, so callers
 keep every touched partition non-empty (for example with rows that readers
@@ -29,7 +29,7 @@ from pyspark.sql.types import StructType
 
 from billscope.sinks.tables import path_exists, write_table
 
-LOG_SCHEMA = "batch string, high_water timestamp"
+LOG_SCHEMA = "high_water timestamp, batch string"
 
 
 class BatchTables:
@@ -55,13 +55,19 @@ class BatchTables:
             df = df.where(F.col(part).isin(partitions))
         return df.select(*schema.fieldNames())
 
+    def _entry(self, batch: str) -> str:
+        return f"{self.root}/_log/batch={batch}"
+
     def log(self) -> DataFrame:
+        """Committed batches and their high-water marks (one folder each)."""
         if not path_exists(self.spark, f"{self.root}/_log"):
             return self.spark.createDataFrame([], LOG_SCHEMA)
         return self.spark.read.schema(LOG_SCHEMA).json(f"{self.root}/_log")
 
     def committed(self, batch: str) -> bool:
-        return self.log().where(F.col("batch") == batch).limit(1).count() > 0
+        """Whether ``batch`` was applied: one existence check, however many
+        batches the log holds."""
+        return path_exists(self.spark, f"{self._entry(batch)}/_SUCCESS")
 
     def high_water(self):
         """Greatest high-water mark committed so far, or None."""
@@ -85,8 +91,8 @@ class BatchTables:
                 continue
             staged = self.spark.read.schema(schema).parquet(f"{staging}/{name}")
             write_table(staged.select(*schema.fieldNames()), self.path(name), [part], dynamic=True)
-        self.spark.createDataFrame([(batch, high_water)], LOG_SCHEMA).coalesce(1) \
-            .write.mode("append").json(f"{self.root}/_log")
+        self.spark.createDataFrame([(high_water,)], "high_water timestamp").coalesce(1) \
+            .write.mode("overwrite").json(self._entry(batch))
         return True
 
     def touched(self, df: DataFrame, column: str) -> list:
