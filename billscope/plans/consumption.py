@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from billscope.functions.fiscal import (
     FISCAL_MONTH_NAMES, FISCAL_START_MONTH, FISCAL_YEAR_RANGES,
-    calendar_month_of_position, fiscal_month_label, fiscal_position, fiscal_year_label,
+    calendar_month_of_position, fiscal_position, fiscal_year_label,
 )
 from billscope.operators.runs import by_account, zero_sum_run_flag
 

@@ -8,8 +8,6 @@ calendar month: no account can skew a task, however many bills it has.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from billscope.functions import fiscal_year_of, percent_change

@@ -3,7 +3,6 @@ and held-out data."""
 
 from collections import defaultdict
 
-import pytest
 from pyspark.sql import functions as F
 
 from billscope import queries, schemas
