@@ -149,3 +149,27 @@ def test_fill_missing_months_is_idempotent(spark):
     once = fill_missing_months(ms, window)
     assert spark_rows(fill_missing_months(once, window)) == spark_rows(once)
     assert once.count() == 7 and once.where("yearMonth = '2025-06'").count() == 1
+
+
+def test_month_names_and_fiscal_years(spark):
+    from billscope.functions import fiscal_year_of, month_name_to_number
+    df = spark.createDataFrame([("octobre", "2024-10"), ("septembre", "2025-09"), ("août", "2022-08"),
+                                ("Octobre", None)], "n string, ym string")
+    got = [tuple(r) for r in df.select(month_name_to_number("n"), fiscal_year_of("ym")).collect()]
+    assert got == [(10, "2024-2025"), (9, "2024-2025"), (8, "2021-2022"), (None, None)]
+
+
+def test_crm_text_fields(spark):
+    import json
+    from billscope import schemas
+    from billscope.plans.crm import crm_portfolio
+    # Made-up CRM page: missing, null and empty values, and an unknown code.
+    body = json.dumps({"success": True, "data": [
+        {"id": 1, "name": "A", "cf_status": "999", "cf_golive": "2024-05-06T07:08:09", "cf_signature": "",
+         "cf_manager": {"id": 3, "name": None}},
+        {"id": 2, "cf_status": "746", "cf_golive": None, "cf_manager": None, "cf_churn": "1"}]})
+    t = datetime(2026, 6, 1, tzinfo=timezone.utc)
+    resp = spark.createDataFrame([(1, t, t, 0, 200, body)], schemas.CRM_RESPONSES)
+    got = {r["societyName"]: tuple(r) for r in crm_portfolio(resp).collect()}
+    assert got["A"] == ("A", None, "999", "2024-05-06", "", None, None, None, None)
+    assert got[None] == (None, None, "ACTIF", None, None, None, None, None, "1")
