@@ -176,3 +176,10 @@ def test_ingest_societies_on_data(spark):
             assert got["subscriptions"] is None
         else:
             assert [s["name"] for s in got["subscriptions"]] == [s["name"] for s in subs]
+
+
+def test_churn_scores_after_observed_writes(spark, scratch):
+    # Row counting on writes uses observations; scoring must still work after.
+    from billscope.sinks.tables import write_table
+    write_table(queries.monthly_spend(spark, ODD), f"{scratch}/ms")
+    assert queries.churn_prediction(spark, ODD).where(F.col("churn_probability").between(0, 1)).count() > 0
