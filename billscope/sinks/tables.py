@@ -54,6 +54,15 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     return int(obs.get["rows"])
 
 
+def store_table(df: DataFrame, label: str) -> DataFrame:
+    """Compute ``df`` once: write it as Parquet to a new folder under the work
+    root and return the table read back.  Cuts the lineage, and every executor
+    can read the result again after another one is lost."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def write_csv_table(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header; read back with
     :func:`billscope.sources.read_csv_table`.  Returns rows written."""
