@@ -11,11 +11,11 @@ a prime number of places, under which any two places meet any two ranks equally
 often - all that the estimate's variance depends on.
 
 Documents with equal sets become one member first.  Members that agree on a band
-of signature places are compared with a few of the band's members ("hubs"), on
-their full sets, and joined to components; only bands that still hold several
-components go on, with four times as many hubs, until each is one component or
-all pairs that could join two have been compared.  So no link is lost within a band, while a large
-group of copies costs one comparison per member rather than one per pair.
+of signature places are compared with the first few members of the band ("hubs"),
+on their full sets, and joined to components.  Bands that still hold several
+components are searched by prefix filter: with shingles in order of rarity, two
+similar sets share one of their first few.  So a large group of copies costs a few
+comparisons per member rather than one per pair, and no link is lost.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ from billscope.sinks.tables import store_table
 
 #: Places of a signature; a prime.
 PLACES = 67
+#: Members of a band that all others are compared with.
+HUBS = 3
+#: Most bits of the bitmap that texts are looked up in (16 MB).
+ID_SLOTS = 1 << 27
 
 
 def super_minhash(values: np.ndarray, row: np.ndarray, n_rows: int, places: int = PLACES) -> np.ndarray:
@@ -123,9 +127,16 @@ def near_duplicates(documents: DataFrame, percent: int = 85, size: int = 5) -> D
     banded = sets.select("member", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     banded = store_table(banded.join(shared, "band"), "bands")
-    wanted = banded.select(F.col("member").alias("doc_id")).distinct()
-    bodies = store_table(texts.join(wanted, "doc_id", "left_semi"), "texts")
-    found = _linked(banded, bodies, size, percent)
+    bodies = store_table(_with_ids(texts, banded.select("member").distinct()), "texts")
+    links = store_table(_compared(_hub_pairs(banded), bodies, size, percent), "links")
+    placed = banded.join(connected_components(links, "member", "hub").withColumnRenamed("node", "member"), "member", "left") \
+        .withColumn("component", F.coalesce("component", "member"))
+    mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                       F.max("members").alias("members")) \
+        .where((F.col("low") < F.col("high")) & (F.col("members") > HUBS + 1)).select("band")
+    rest = store_table(placed.join(mixed, "band").select("member", "component").distinct(), "members")
+    more = _compared(_prefix_pairs(rest, bodies, size, percent), bodies, size, percent)
+    found = connected_components(links.unionByName(more), "member", "hub")
     groups = sets.select(*key, "member").join(found.withColumnRenamed("node", "member"), "member", "left") \
         .select(*key, F.coalesce("component", "member").alias("component"))
     return sketches.select("doc_id", *key).join(groups, key, "left").select(
@@ -133,35 +144,67 @@ def near_duplicates(documents: DataFrame, percent: int = 85, size: int = 5) -> D
         (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))
 
 
-def _linked(banded: DataFrame, bodies: DataFrame, size: int, percent: int) -> DataFrame:
-    """Components (``node``, ``component``) of the members that share bands."""
-    spark = banded.sparkSession
-    links = spark.createDataFrame([], "member long, hub long")
-    groups = banded.select(F.col("member").alias("node"), F.col("member").alias("component")).distinct()
-    order = Window.partitionBy("band").orderBy("hub")
-    done, hubs, open_bands = 0, 1, banded
-    while True:
-        ranked = open_bands.select("band", F.col("member").alias("hub")) \
-            .withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= hubs)
-        pairs = open_bands.join(ranked.where(F.col("rank") > done), "band").where("member <> hub") \
-            .select(F.greatest("member", "hub").alias("member"), F.least("member", "hub").alias("hub")).distinct()
-        if done:
-            of = groups.select(F.col("node").alias("member"), F.col("component").alias("own"))
-            pairs = pairs.join(of, "member").join(of.toDF("hub", "other"), "hub").where("own <> other")
-        checked = pairs.select("member", "hub") \
-            .join(bodies.toDF("member", "member_text"), "member") \
-            .join(bodies.toDF("hub", "hub_text"), "hub") \
-            .mapInPandas(_similar(size, percent), "member long, hub long")
-        links = store_table(links.unionByName(checked), "links")
-        groups = store_table(connected_components(links, "member", "hub"), "groups")
-        placed = open_bands.join(groups.withColumnRenamed("node", "member"), "member", "left") \
-            .withColumn("component", F.coalesce("component", "member"))
-        mixed = placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                           F.max("members").alias("members")) \
-            .where((F.col("low") < F.col("high")) & (F.col("members") > hubs + 1)).select("band")
-        open_bands = store_table(open_bands.join(mixed, "band", "left_semi"), "bands")
-        if open_bands.isEmpty():
-            return groups
-        done, hubs = hubs, 4 * hubs + 1
-        groups = open_bands.select(F.col("member").alias("node")).distinct().join(groups, "node", "left") \
-            .select("node", F.coalesce("component", "node").alias("component"))
+def _with_ids(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Texts whose id is in ``wanted``, and a few others.
+
+    Hashed ids are looked up in a bitmap of at most ID_SLOTS bits, so that the
+    texts need no shuffle; a fuller bitmap lets more others through."""
+    slots = min(ID_SLOTS, max(1 << 15, 16 * wanted.count()))
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(slots))
+    bits = wanted.select(F.col("member").alias("doc_id")).groupBy(F.bitmap_bucket_number(place).alias("bucket")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return texts.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("bucket")) \
+        .where(F.getbit(byte, (at % 8).cast("int")) == 1).select("doc_id", "text")
+
+
+def _hub_pairs(banded: DataFrame) -> DataFrame:
+    """Each member with the first HUBS members of its bands."""
+    hubs = banded.select("band", F.col("member").alias("hub")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("band").orderBy("hub"))).where(F.col("rank") <= HUBS)
+    return banded.join(hubs, "band").where("member > hub").select("member", "hub").distinct()
+
+
+def _compared(pairs: DataFrame, bodies: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    return pairs.join(bodies.toDF("member", "member_text"), "member").join(bodies.toDF("hub", "hub_text"), "hub") \
+        .mapInPandas(_similar(size, percent), "member long, hub long")
+
+
+def _prefix_pairs(members: DataFrame, bodies: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs of members of different components that can be similar.
+
+    With every set's shingles in order of rarity, let the first one that two
+    sets share be at places p and q.  They have at most min(n - p, m - q)
+    shingles in common, which must do for the similarity.  Shingles of one
+    member only can't be shared, they just take up the first places.  On each
+    shingle, members of its most common component are not paired with each
+    other, nor even listed as partners."""
+    def sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for low, high in runs(texts):
+                yield pd.DataFrame({"member": batch["member"].to_numpy()[low:high],
+                                    "component": batch["component"].to_numpy()[low:high],
+                                    "shingles": [x.view(np.int64) for x in shingle_sets(texts[low:high], size)]})
+
+    held = store_table(members.join(bodies.withColumnRenamed("doc_id", "member"), "member").select(
+        "member", "component", "text").mapInPandas(sets, "member long, component long, shingles array<long>"), "sets")
+    each = held.select("member", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    own = Window.partitionBy("member")
+    first = each.join(shared, "shingle").withColumn("place", F.col("n") - F.count(F.lit(1)).over(own) - 1
+                                                    + F.row_number().over(own.orderBy("holders", "shingle"))) \
+        .where(100 * (F.col("n") - F.col("place")) >= percent * F.col("n")) \
+        .select("shingle", "member", "component", "n", "place")
+    first = store_table(first, "prefixes")
+    common = first.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("members")) \
+        .groupBy("shingle").agg(F.max_by("component", F.struct("members", "component")).alias("common"))
+    few = first.join(common, "shingle").where("component <> common").select(
+        "shingle", F.col("member").alias("other"), F.col("component").alias("other_component"),
+        F.col("n").alias("m"), F.col("place").alias("other_place"))
+    most = F.least(F.col("n") - F.col("place"), F.col("m") - F.col("other_place"))
+    possible = (F.col("component") != F.col("other_component")) & ((100 + percent) * most >= percent * (F.col("n") + F.col("m")))
+    return first.join(few, (first["shingle"] == few["shingle"]) & possible).select(
+        F.greatest("member", "other").alias("member"), F.least("member", "other").alias("hub")).distinct()
