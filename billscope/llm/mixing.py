@@ -16,7 +16,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from billscope.sinks.tables import store_table
 
@@ -29,14 +29,23 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 
 class Mix(NamedTuple):
-    """``sizes``: doc_id, size, source_size and target of its source; ``pieces``:
-    which words of which document make up a block (source_no, block, doc_id,
-    word_start, words); ``slots``: which block each output slot takes (shard,
-    source_no, block)."""
+    """``sizes``: doc_id, size, source_size and target of its source; ``placed``:
+    where in the source's run of blocks each document's words are (source_no,
+    doc_id, start, end, first_block); ``slots``: which block each output slot
+    takes (shard, source_no, block)."""
 
     sizes: DataFrame
-    pieces: DataFrame
+    placed: DataFrame
     slots: DataFrame
+    block_words: int
+
+    def parts(self) -> Column:
+        """Numbers of the blocks, from ``first_block``, that a document is in."""
+        return F.sequence(F.floor(F.col("start") / self.block_words), F.floor((F.col("end") - 1) / self.block_words))
+
+    def span(self, part: Column) -> tuple[Column, Column]:
+        """First word and end, in the run, of a document's share of a block."""
+        return F.greatest("start", part * self.block_words), F.least("end", (part + 1) * self.block_words)
 
 
 def target_sizes(sizes: list[int], weights: list[float], most: float = MAX_PASSES) -> list[float]:
@@ -92,16 +101,13 @@ def mix_sources(documents: DataFrame, weights: tuple[float, ...] = (1, 2, 3), bl
     bins = binned.groupBy("source_no", "bin").agg(F.ceil(F.sum("size") / block_words).alias("blocks"))
     bins = store_table(bins.withColumn("first_block", F.sum("blocks").over(
         Window.partitionBy("source_no").orderBy("bin")) - F.col("blocks")), "bins")
-    low, high = F.greatest("start", F.col("part") * block_words), F.least("end", (F.col("part") + 1) * block_words)
-    pieces = binned.join(bins, ["source_no", "bin"]).withColumn("part", F.explode(F.sequence(
-        F.floor(F.col("start") / block_words), F.floor((F.col("end") - 1) / block_words)))).select(
-        "source_no", (F.col("first_block") + F.col("part")).alias("block"), "doc_id",
-        (low - F.col("start")).alias("word_start"), (high - low).alias("words"), low.alias("place"))
+    packed = store_table(binned.join(bins, ["source_no", "bin"])
+                         .select("source_no", "doc_id", "start", "end", "first_block"), "packed")
 
     blocks = {r["source_no"]: int(r["n"]) for r in bins.groupBy("source_no").agg(F.sum("blocks").alias("n")).collect()}
     filled = [(i, blocks[i], targets[i] * blocks[i] / found[i]["size"]) for i in sorted(blocks)]
-    return Mix(placed.select("doc_id", "size", "source_size", "target"), pieces,
-               _slots(spark, filled, shard_slots, seed))
+    return Mix(placed.select("doc_id", "size", "source_size", "target"), packed,
+               _slots(spark, filled, shard_slots, seed), block_words)
 
 
 def _slots(spark, filled: list[tuple[int, int, float]], shard_slots: int, seed: int) -> DataFrame:
@@ -141,7 +147,10 @@ def words_taken(mix: Mix) -> DataFrame:
     """Per document: ``doc_id``, ``size``, ``source_size``, ``target`` and
     ``taken``, the words the mix takes of it, repeats counted."""
     used = mix.slots.groupBy("source_no", "block").agg(F.count(F.lit(1)).alias("times"))
-    taken = mix.pieces.join(used, ["source_no", "block"]).groupBy("doc_id") \
+    low, high = mix.span(F.col("part"))
+    pieces = mix.placed.withColumn("part", F.explode(mix.parts())).select(
+        "source_no", (F.col("first_block") + F.col("part")).alias("block"), "doc_id", (high - low).alias("words"))
+    taken = pieces.join(used, ["source_no", "block"]).groupBy("doc_id") \
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     return mix.sizes.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
@@ -149,9 +158,14 @@ def words_taken(mix: Mix) -> DataFrame:
 def mixed_blocks(mix: Mix, documents: DataFrame) -> DataFrame:
     """The mix itself: ``shard``, ``source_no``, ``block`` and ``text``, up to
     ``block_words`` words joined by spaces.  A block can be in several slots."""
-    words = documents.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("all_words"))
-    part = F.array_join(F.slice("all_words", F.col("word_start") + 1, F.col("words")), " ")
-    texts = mix.pieces.join(words, "doc_id").select("source_no", "block", F.struct("place", part.alias("part")).alias("p")) \
-        .groupBy("source_no", "block").agg(F.sort_array(F.collect_list("p")).alias("parts"))
+    words = documents.select("doc_id", F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+
+    def piece(part: Column) -> Column:
+        low, high = mix.span(part)
+        return F.struct((F.col("first_block") + part).alias("block"), low.alias("place"), F.array_join(F.slice(
+            "words", (low - F.col("start") + 1).cast("int"), (high - low).cast("int")), " ").alias("text"))
+
+    texts = mix.placed.join(words, "doc_id").select("source_no", F.explode(F.transform(mix.parts(), piece)).alias("p")) \
+        .groupBy("source_no", "p.block").agg(F.array_sort(F.collect_list(F.struct("p.place", "p.text"))).alias("parts"))
     return mix.slots.join(texts, ["source_no", "block"]) \
-        .select("shard", "source_no", "block", F.array_join(F.col("parts.part"), " ").alias("text"))
+        .select("shard", "source_no", "block", F.array_join(F.col("parts.text"), " ").alias("text"))

@@ -80,7 +80,7 @@ def suffix_array(data: np.ndarray, depth: int = 128) -> tuple[np.ndarray, np.nda
         after = np.zeros(n, np.int64)
         after[:max(0, n - size)] = ranks[-1][size:] + 1
         pair = ranks[-1] * (max(n, 256) + 2) + after
-        order = np.argsort(pair, kind="stable")
+        order = np.argsort(pair)
         rank = np.zeros(n, np.int64)
         rank[order[1:]] = np.cumsum(pair[order[1:]] != pair[order[:-1]])
         ranks.append(rank)
