@@ -1,8 +1,8 @@
 """Remove passages that repeat earlier documents, byte for byte.
 
-Each 50-byte string goes to the least hash among its 16-byte parts, its key.  Equal
+Each 50-byte string goes to the least hash among its 24-byte parts, its key.  Equal
 strings have equal keys, and neighbours mostly share one, so a text becomes a row
-of short overlapping contexts, about one for 18 bytes.  Blocks of documents ask
+of short overlapping contexts, about one for 14 bytes.  Blocks of documents ask
 which keys occur in several documents, then send the contexts of those to the
 tasks that own the keys.
 
@@ -27,7 +27,7 @@ from billscope.llm.language_model import pack, unpack
 from billscope.llm.words import _CODES, _powers, distinct, mix
 
 #: Bytes of a repeat, and of the parts that its key is chosen from.
-LENGTH, PART = 50, 16
+LENGTH, PART = 50, 24
 #: Strings of one context; their marks fit in one number.
 MOST = 64
 #: Bytes of text handled at once, and documents of a block, about.
@@ -53,14 +53,14 @@ def contexts(text: int, data: np.ndarray) -> Iterator[Contexts]:
         total = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(_CODES[piece] * up[:len(piece)], out=total[1:])
         least = mix((total[PART:] - total[:-PART]) * down[:len(piece) - PART + 1])
-        for step in (1, 2, 4, 8, 16, LENGTH - PART + 1 - 32):
+        for step in (1, 2, 4, 8, LENGTH - PART + 1 - 16):
             least = np.minimum(least[:-step], least[step:])
         start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
         strings = np.diff(np.append(start, len(least)))
         if strings.max() > MOST:
             start = np.concatenate([np.arange(s, s + n, MOST) for s, n in zip(start, strings)])
             strings = np.diff(np.append(start, len(least)))
-        key = least[start]
+        key = mix(least[start])  # least hashes are small; this spreads them over parts
         body = (total[start + strings + LENGTH - 1] - total[start]) * down[start]
         yield Contexts(np.full(len(start), text), start + low, strings, key, mix(body + key))
 
@@ -128,11 +128,36 @@ def maximal_repeats(texts: list[bytes], least: int = LENGTH) -> Iterator[tuple[i
                 left = int(before[at])
 
 
+def _with_equals(texts: list[bytes]) -> np.ndarray:
+    """Texts with a 50-byte string whose hash occurs again; others need no
+    place in the suffix array."""
+    data = np.frombuffer(b"".join(texts), np.uint8)
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)))
+    hashes = np.zeros(len(data), np.uint64)
+    for low in range(0, len(data), PIECE):
+        piece = data[low:low + PIECE + LENGTH - 1]
+        up, down = _powers(1 << 21)
+        total = np.zeros(len(piece) + 1, np.uint64)
+        np.cumsum(_CODES[piece] * up[:len(piece)], out=total[1:])
+        n = max(0, len(piece) - LENGTH + 1)
+        hashes[low:low + n] = (total[LENGTH:] - total[:-LENGTH])[:n] * down[:n]
+    whole = np.ones(len(data), bool)
+    for k in range(1, LENGTH):
+        whole[ends - k] = False
+    at = np.flatnonzero(whole)
+    order = at[np.argsort(hashes[at])]
+    same = hashes[order][1:] == hashes[order][:-1]
+    again = order[np.append(same, False) | np.append(False, same)] if len(order) else order
+    return distinct(np.searchsorted(ends, again, "right"))
+
+
 def repeated_strings(texts: list[bytes], documents: np.ndarray) -> np.ndarray:
     """For each context, a mark per 50-byte string that a context of an earlier
     document holds too, as the bits of a number."""
     marks = np.zeros(len(texts), np.uint64)
-    for length, text, place in maximal_repeats(texts):
+    held = _with_equals(texts)
+    for length, text, place in maximal_repeats([texts[i] for i in held]) if len(held) else ():
+        text = held[text]
         later = documents[text] > documents[text].min()
         bits = np.uint64((1 << (length - LENGTH + 1)) - 1)
         np.bitwise_or.at(marks, text[later], bits << place[later].astype(np.uint64))
