@@ -21,6 +21,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from billscope.llm.language_model import pack, unpack
@@ -217,7 +218,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         order = order[np.append(True, found.id[order][1:] != found.id[order][:-1])[:len(order)]]
         bodies = np.array([texts[t][s:s + n + LENGTH - 1] for t, s, n in zip(
             found.text[order], found.start[order], found.strings[order])], object)
-        rows = [(b, p, pack(i), pack(d), n.astype(np.uint8).tobytes(), b"".join(x)) for b, p, _, i, d, n, x in _send(
+        rows = [(b, p, pack(i), pack(d), n.astype(np.uint8).tobytes(),
+                 pa.compress(b"".join(x), "zstd", asbytes=True)) for b, p, _, i, d, n, x in _send(
             int(block["block"].iloc[0]), share, found.key[order], found.id[order], ids[found.text[order]], found.strings[order], bodies)]
         return pd.DataFrame(rows, columns=columns)
 
@@ -226,7 +228,8 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
         every, documents = np.concatenate(ids), np.concatenate([unpack(x, np.int64) for x in part["documents"]])
         sizes = np.concatenate([np.frombuffer(x, np.uint8) for x in part["strings"]]).astype(np.int64)
         ends = np.cumsum(sizes + LENGTH - 1)
-        data = b"".join(part["bytes"])
+        counts = [int(np.frombuffer(x, np.uint8).sum(dtype=np.int64)) + len(x) * (LENGTH - 1) for x in part["strings"]]
+        data = b"".join(pa.decompress(x, n, "zstd", asbytes=True) for x, n in zip(part["bytes"], counts))
         order = np.lexsort((documents, every))
         first = order[np.append(True, every[order][1:] != every[order][:-1])]
         first_of = first[np.searchsorted(every[first], every)]
