@@ -2,10 +2,8 @@
 expressions, so they stay inside whole-stage code generation."""
 
 from billscope.functions.keys import OBJECT_ID_PATTERN, is_object_id, object_id_key
-from billscope.functions.text import plus_simple, normalised_name
-from billscope.functions.dates import (
-    month_start_of, utc_date, utc_month, utc_wall_clock, year_month_date,
-)
+from billscope.functions.text import plus_simple
+from billscope.functions.dates import utc_date, utc_month, utc_wall_clock
 from billscope.functions.fiscal import (
     FISCAL_MONTH_NAMES, FISCAL_YEAR_RANGES, fiscal_month_label, fiscal_position,
     fiscal_year_label, fiscal_year_of, month_name_to_number,
@@ -18,8 +16,7 @@ from billscope.functions.output import coerce_number, as_sheet_text
 
 __all__ = [
     "OBJECT_ID_PATTERN", "is_object_id", "object_id_key", "plus_simple",
-    "normalised_name", "month_start_of", "utc_date", "utc_month",
-    "utc_wall_clock", "year_month_date", "FISCAL_MONTH_NAMES",
+    "utc_date", "utc_month", "utc_wall_clock", "FISCAL_MONTH_NAMES",
     "FISCAL_YEAR_RANGES", "fiscal_month_label", "fiscal_position",
     "fiscal_year_label", "fiscal_year_of", "month_name_to_number",
     "STATUS_LABELS", "map_status_code", "payment_method", "percent_change",

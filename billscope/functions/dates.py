@@ -24,11 +24,8 @@ def utc_date(c: Column | str) -> Column:
     return F.to_date(utc_wall_clock(c))
 
 
-def year_month_date(c: Column | str) -> Column:
-    """``YYYY-MM`` text to the first day of that month."""
-    return F.to_date(F.concat(_col(c), F.lit("-01")))
-
-
-def month_start_of(c: Column | str) -> Column:
-    """First day of the month of a date."""
-    return F.trunc(_col(c), "month")
+def utc_text(c: Column | str) -> Column:
+    """An instant's UTC date and time as text.  Counted from the epoch without
+    a zone, so hours that the session zone skips come out right."""
+    since = F.make_dt_interval(secs=F.unix_micros(_col(c)).cast("decimal(20,0)") / 1_000_000)
+    return (F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since).cast("string")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-OBJECT_ID_PATTERN = "^[0-9a-fA-F]{24}$"
+OBJECT_ID_PATTERN = r"^[0-9a-fA-F]{24}\z"
 
 
 def _col(c: Column | str) -> Column:

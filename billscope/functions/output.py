@@ -8,12 +8,12 @@ from pyspark.sql.types import (
     TimestampType, DateType,
 )
 
-from billscope.functions.dates import utc_wall_clock
+from billscope.functions.dates import utc_text
 
 #: A plain decimal number: optional sign, digits with an optional fraction,
 #: optional exponent.  Anything else (thousands separators, decimal commas,
 #: 'NaN', words) does not coerce.
-PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def coerce_number(c: Column, dtype: DataType) -> Column:
@@ -37,7 +37,7 @@ def as_sheet_text(c: Column, dtype: DataType) -> Column:
     elif isinstance(dtype, BooleanType):
         out = F.when(c, F.lit("True")).when(~c, F.lit("False"))
     elif isinstance(dtype, TimestampType):
-        out = F.date_format(utc_wall_clock(c), "yyyy-MM-dd HH:mm:ss'+00:00'")
+        out = F.concat(F.substring(utc_text(c), 1, 19), F.lit("+00:00"))
     elif isinstance(dtype, DateType):
         out = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, DecimalType) or isinstance(dtype, NumericType):

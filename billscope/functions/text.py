@@ -13,10 +13,3 @@ def plus_simple(c: Column | str) -> Column:
     """Replace every ``+Simple`` with ``Plus Simple``; null stays null."""
     c = F.col(c) if isinstance(c, str) else c
     return F.replace(c, F.lit(PLUS_SIMPLE[0]), F.lit(PLUS_SIMPLE[1]))
-
-
-def normalised_name(c: Column | str) -> Column:
-    """Name folded for matching: lower case, runs of white space collapsed to
-    one space, outer space removed."""
-    c = F.col(c) if isinstance(c, str) else c
-    return F.trim(F.regexp_replace(F.lower(c), r"\s+", " "))

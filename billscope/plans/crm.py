@@ -35,7 +35,7 @@ def crm_response_audit(responses: DataFrame) -> DataFrame:
     p = parse_crm_responses(responses)
     return p.groupBy("run_at").agg(
         F.count(F.lit(1)).alias("calls"),
-        F.count_if(~F.col("accepted")).alias("refused"),
+        F.count_if(~F.col("accepted") & ~F.col("parse_failed")).alias("refused"),
         F.count_if(F.col("parse_failed")).alias("unparsable"),
     )
 

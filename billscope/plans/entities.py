@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.functions import object_id_key, plus_simple
+from billscope.operators.components import connected_components
 from billscope.functions.output import coerce_number
 from billscope.functions.unicode import folded_name
 from billscope.plans.bills import current_bills
@@ -61,7 +62,7 @@ def negotiated_code_usage(rates: DataFrame) -> DataFrame:
 def account_settings_flat(societies: DataFrame) -> DataFrame:
     """One flat row per account summarising its nested settings and entities."""
     def size0(c):
-        return F.coalesce(F.size(c), F.lit(0)).cast("int")
+        return F.when(c.isNull(), 0).otherwise(F.size(c)).cast("int")
     subs = F.col("settings.subscriptions")
     mandates = F.filter(F.col("billings"), lambda b: b["mandatId"].isNotNull() & (b["mandatId"] != ""))
     return societies.select(
@@ -105,17 +106,13 @@ def unbilled_accounts(societies: DataFrame, spend: DataFrame, bills: DataFrame)
         "societyId", "societyName", "createdAt", F.coalesce("other_bills", F.lit(0).cast("long")).alias("other_bills"))
 
 
-def entity_account_clusters(spark: SparkSession, societies: DataFrame, checkpoint_every: int = 4,
-                            max_rounds: int = 100) -> DataFrame:
+def entity_account_clusters(spark: SparkSession, societies: DataFrame) -> DataFrame:
     """Accounts that share a billing entity's legal name or mandate id,
     grouped into connected components.
 
     The graph is kept bipartite (account - shared key), so a key held by
-    many accounts adds one edge per account, never one per pair.  Labels
-    propagate as minima: each key takes the least label of its accounts,
-    each account the least label of its keys, until nothing changes.  Each
-    round is two aggregations; lineage is cut with ``checkpoint()`` in the
-    session's checkpoint folder every few rounds.
+    many accounts adds one edge per account, never one per pair.  A cluster
+    is named after its least account id.
     """
     emb = societies.select("_id", F.explode("billings").alias("b"))
     raison = folded_name(F.col("b.raison"), collapse_spaces=False)
@@ -123,25 +120,12 @@ def entity_account_clusters(spark: SparkSession, societies: DataFrame, checkpoin
         emb.select("_id", F.concat(F.lit("m:"), F.when(F.col("b.mandatId") != "", F.col("b.mandatId"))).alias("key")))
     edges = keys.where(F.col("key").isNotNull()).distinct()
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("key")
-    edges = edges.join(shared, "key", "left_semi").checkpoint()
-    labels = edges.select("_id").distinct().withColumn("label", F.col("_id")).checkpoint()
-    for i in range(max_rounds):
-        key_label = edges.join(labels, "_id").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = edges.join(key_label, "key").groupBy("_id").agg(F.min("kl").alias("kl"))
-        new = labels.join(proposed, "_id", "left").select(
-            "_id", F.least("label", F.coalesce("kl", F.col("label"))).alias("label"))
-        new = new.checkpoint() if (i + 1) % checkpoint_every == 0 else new.cache()
-        changed = new.alias("n").join(labels.alias("o"), "_id") \
-            .where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(F.col("_id").alias("societyId"), F.col("label").alias("cluster_id"),
-                                              "cluster_size")
+    # Keys sort after ids, so the least node of a component is an account.
+    labels = connected_components(edges.join(shared, "key", "left_semi"), "_id", "key") \
+        .where(~F.col("node").startswith("r:") & ~F.col("node").startswith("m:"))
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "component").select(
+        F.col("node").alias("societyId"), F.col("component").alias("cluster_id"), "cluster_size")
 
 
 #: DuckDB statements of the entity and code reports, used by the tests.

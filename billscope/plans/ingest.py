@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 from billscope.functions import is_object_id, object_id_key
 from billscope.functions.output import coerce_number
 
-LOWER_HEX_ID = "^[0-9a-f]{24}$"
+LOWER_HEX_ID = r"^[0-9a-f]{24}\z"
 
 
 def ingest_societies(societies: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -33,7 +33,7 @@ def ingest_societies(societies: DataFrame) -> tuple[DataFrame, DataFrame]:
         ents.alias("billings"),
         F.coalesce(F.col("status").isin(0, 1, 2), F.lit(False)).alias("status_known"),
         coerce_number(F.col("sub_price"), StringType()).alias("sub_price_value"),
-        F.coalesce(F.size("billings"), F.lit(0)).cast("int").alias("entity_count"))
+        F.when(F.col("billings").isNull(), 0).otherwise(F.size("billings")).cast("int").alias("entity_count"))
     quarantine = societies.where(~good).select(
         "_id", F.when(F.col("_id").isNull(), "missing_id").otherwise("bad_id").alias("reason"), "name")
     return landed, quarantine

@@ -3,6 +3,8 @@ concentration and quantiles."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window, functions as F
 
 from billscope.plans.history import month_index, month_text
@@ -87,7 +89,7 @@ def spend_pareto(fiscal: DataFrame, share: float = 0.8) -> DataFrame:
     year_total = F.sum("total").over(Window.partitionBy("fiscal_year"))
     ahead = F.coalesce(F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     ranked = pos.select("fiscal_year", "total", ahead.alias("ahead"), year_total.alias("year_total"))
-    target = F.col("year_total") * F.lit(share)
+    target = F.col("year_total") * F.lit(Decimal(str(share)))
     out = ranked.groupBy("fiscal_year").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.count_if(F.col("ahead") < target).alias("accounts_needed"),

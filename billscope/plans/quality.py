@@ -86,11 +86,11 @@ def orphan_bills(bills: DataFrame, societies: DataFrame) -> DataFrame:
     cur = current_bills(bills.select("_id", "type", "societyId", "createdAt", "updatedAt", "price"))
     keyed = cur.select(object_id_key("societyId").alias("societyId"), "type", "createdAt",
                        F.col("price.amount").alias("amount")).where(F.col("societyId").isNotNull())
-    orphans = keyed.join(societies.select(F.col("_id").alias("societyId")), "societyId", "left_anti")
-    return orphans.groupBy("societyId").agg(
+    accounts = keyed.groupBy("societyId").agg(
         F.count(F.lit(1)).alias("bills"), F.count_if(F.col("type") == "resume").alias("resume_bills"),
         F.coalesce(F.sum("amount"), _zero()).cast("decimal(18,2)").alias("amount"),
         F.min("createdAt").alias("first_created"), F.max("createdAt").alias("last_created"))
+    return accounts.join(societies.select(F.col("_id").alias("societyId")), "societyId", "left_anti")
 
 
 def duplicate_bill_audit(bills: DataFrame) -> DataFrame:

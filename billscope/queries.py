@@ -141,7 +141,7 @@ def incremental_monthly_spend(spark: SparkSession, root: str, t0: datetime = DEF
     later = landed.where(F.col("landedAt") > F.lit(t0))
     if t1 is not None:
         later = later.where(F.col("landedAt") <= F.lit(t1))
-    state.apply("t0-t1", later, t1)
+    state.apply("t0-t1", later, later.agg(F.max("landedAt")).first()[0])
     return state.monthly_spend(read_societies(spark, root))
 
 

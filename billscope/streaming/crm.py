@@ -54,7 +54,7 @@ class OrganisationTable:
             .withColumn("run_day", F.date_format("run_at", "yyyy-MM-dd"))
         days = t.touched(runs, "run_day")
         runs = t.read("runs", days).unionByName(runs).distinct()
-        refusals = parsed.agg(F.count_if(~F.col("accepted")).alias("refused"),
+        refusals = parsed.agg(F.count_if(~F.col("accepted") & ~F.col("parse_failed")).alias("refused"),
                               F.count_if(F.col("parse_failed")).alias("unparsable")) \
             .select(F.lit(batch_id).alias("batch"), "refused", "unparsable")
         return {"orgs": orgs, "runs": runs, "refusals": refusals}
