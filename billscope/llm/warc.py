@@ -177,7 +177,8 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
                     yield pd.DataFrame(rows, columns=columns)
 
     columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
-    records = ranges.repartition(F.col("path"), F.col("start")).mapInPandas(
+    # A number of partitions: ranges are tiny rows, which would else be put in one task.
+    records = ranges.repartition(max(1, ranges.count()), "path", "start").mapInPandas(
         read, "page_id string, url string, record_type string, refers_to string, payload_digest string, "
               "payload_bytes long, payload binary")
     return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
