@@ -19,6 +19,7 @@ buckets and months are rewritten.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -29,6 +30,7 @@ from billscope.functions import object_id_key, utc_month
 from billscope.operators.versions import latest_versions
 from billscope.plans.bills import SPEND_CUTOFF, SUMMARY_BILL_TYPE, label_accounts, spend_rows
 from billscope.sinks.batches import BatchTables
+from billscope.sinks.tables import store_table, write_table
 
 #: Leading characters of ``_id`` that name a bucket of the bill-version
 #: state.  Three hex digits of an id's creation time span about 12 days.
@@ -111,28 +113,26 @@ def backfill_months(spark: SparkSession, table_path: str, recomputed: DataFrame,
     rows; months outside the range are not touched, and months inside it
     without recomputed rows end up empty.
 
-    Each month is one static-partition ``INSERT OVERWRITE`` through a
-    temporary external table over ``table_path``, so Spark itself clears
-    the partition even when no new row falls in it.
+    The range is computed once and stored, however many months it spans; one
+    write then replaces all months that have rows.  Months left without any are
+    emptied by an ``INSERT OVERWRITE`` of no rows, through a temporary external
+    table, so that Spark itself clears the partition.
     """
-    import uuid
-
-    months = [r[0] for r in spark.range(1).select(F.explode(F.sequence(
-        F.to_date(F.lit(first + "-01")), F.to_date(F.lit(last + "-01")),
-        F.expr("INTERVAL 1 MONTH"))).alias("m")).select(F.date_format("m", "yyyy-MM")).collect()]
+    in_range = F.col("yearMonth").between(first, last)
+    rows = store_table(recomputed.where(in_range), "backfill")
+    held = spark.read.parquet(table_path).where(in_range).select(F.col("yearMonth").cast("string")).distinct()
+    emptied = [r[0] for r in held.join(rows.select("yearMonth").distinct(), "yearMonth", "left_anti").collect()]
+    write_table(rows, table_path, ["yearMonth"], dynamic=True)
+    if not emptied:
+        return
     name = f"backfill_{uuid.uuid4().hex}"
-    view = f"{name}_rows"
-    data_cols = [c for c in recomputed.columns if c != "yearMonth"]
-    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in recomputed.schema.fields
-                    if f.name != "yearMonth")
+    fields = [f for f in recomputed.schema.fields if f.name != "yearMonth"]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+    nothing = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in fields)
     spark.sql(f"CREATE TABLE {name} ({ddl}, yearMonth string) USING parquet "
               f"PARTITIONED BY (yearMonth) LOCATION '{table_path}'")
     try:
-        recomputed.where(F.col("yearMonth").between(first, last)).createOrReplaceTempView(view)
-        cols = ", ".join(f"`{c}`" for c in data_cols)
-        for m in months:
-            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (yearMonth = '{m}') "
-                      f"SELECT {cols} FROM {view} WHERE yearMonth = '{m}'")
+        for month in emptied:
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (yearMonth = '{month}') SELECT {nothing} WHERE false")
     finally:
-        spark.catalog.dropTempView(view)
         spark.sql(f"DROP TABLE IF EXISTS {name}")

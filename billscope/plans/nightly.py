@@ -9,10 +9,11 @@ work and ends with the same outputs.
 
 from __future__ import annotations
 
+import traceback
 from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.plans import accounts, bills, consumption, crm, merged, publish
 from billscope.sinks.tables import path_exists, write_table
@@ -24,6 +25,9 @@ STEPS = (
     "merged_report", "publish_workbooks",
 )
 
+#: How a run ended.
+OUTCOME = "as_of date, status string, failed_step string, error string"
+
 
 class NightlyRun:
     """One run of every report for ``as_of``, from the landed tables in
@@ -98,10 +102,10 @@ class NightlyRun:
 
         ``stop_after`` ends the run after that step, as a stop would.
         Returns one row per step: step, status ('ok', 'failed', 'not_run')
-        and rows written.  The run's final status is written beside the
-        step manifests.
+        and rows written.  The run's final status, and the step and full text
+        of an error, are written beside the step manifests; see :meth:`notice`.
         """
-        results, failed = [], False
+        results, failed, fault = [], False, (None, None)
         for step in STEPS:
             if failed:
                 results.append((step, "not_run", None))
@@ -112,7 +116,7 @@ class NightlyRun:
                     rows = self._compute(step)()
                     self._commit(step, rows)
                 except Exception:  # the step's outcome is reported, not raised
-                    failed = True
+                    failed, fault = True, (step, traceback.format_exc())
                     results.append((step, "failed", None))
                     continue
             results.append((step, "ok", rows))
@@ -121,6 +125,14 @@ class NightlyRun:
                 break
         out = self.spark.createDataFrame(results, "step string, status string, rows bigint")
         status = "failed" if failed else ("stopped" if failed is None else "ok")
-        self.spark.createDataFrame([(self.as_of, status)], "as_of date, status string") \
+        self.spark.createDataFrame([(self.as_of, status, *fault)], OUTCOME) \
             .coalesce(1).write.mode("overwrite").json(f"{self.root}/_run")
         return out
+
+    def notice(self) -> DataFrame:
+        """What to tell the operators about the last run: ``status``, the
+        ``failed_step`` (null without one) and ``error``, the whole error text
+        or 'OK'.  A run stopped on purpose has not succeeded."""
+        return self.spark.read.schema(OUTCOME).json(f"{self.root}/_run").select(
+            F.when(F.col("status") == "ok", "✅ Success").otherwise("❌ Failed").alias("status"), "failed_step",
+            F.when(F.col("status") == "ok", "OK").otherwise(F.coalesce("error", "status")).alias("error"))

@@ -66,6 +66,18 @@ def test_backfill_replaces_only_its_months(spark, scratch):
     assert spark_rows(got) == spark_rows(expect)
 
 
+def test_backfill_empties_months_without_rows(spark, scratch):
+    old = spark.createDataFrame([(m, i) for i, m in enumerate(("2024-01", "2024-02", "2024-03", "2024-05"))],
+                                "yearMonth string, n int")
+    write_table(old, f"{scratch}/t", ["yearMonth"])
+    kept = os.listdir(f"{scratch}/t/yearMonth=2024-05")
+    new = spark.createDataFrame([("2024-02", 7), ("2024-04", 8), ("2024-05", 9)], "yearMonth string, n int")
+    backfill_months(spark, f"{scratch}/t", new, "2024-01", "2024-04")
+    got = {r.yearMonth: r.n for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert got == {"2024-02": 7, "2024-04": 8, "2024-05": 3}
+    assert os.listdir(f"{scratch}/t/yearMonth=2024-05") == kept
+
+
 def test_publish_overwrites_whole_tables(spark, scratch):
     ms = queries.monthly_spend(spark, ODD)
     alerts = queries.inactivity_alerts(spark, ODD)
@@ -106,6 +118,9 @@ def test_nightly_run_reports_failure(spark, scratch):
     run = NightlyRun(spark, f"{scratch}/missing", f"{scratch}/out", date(2026, 6, 15))
     got = [(r["step"], r["status"]) for r in run.run().collect()]
     assert got[0] == ("monthly_spend", "failed") and all(s == "not_run" for _, s in got[1:])
+    notice = run.notice().first()
+    assert (notice.status, notice.failed_step) == ("❌ Failed", "monthly_spend")
+    assert "PATH_NOT_FOUND" in notice.error and "nightly.py" in notice.error
 
 
 def test_approx_active_accounts_close_to_exact(spark):
