@@ -8,6 +8,7 @@ import re
 from pyspark.sql import DataFrame, functions as F
 
 from billscope.functions import object_id_key, payment_method, plus_simple
+from billscope.functions.rules import MANDATE
 
 ACTIVE_STATUS = 0
 #: Accounts whose name contains this word (any ASCII case) are left out of
@@ -141,3 +142,21 @@ SELECT s._id AS societyId, s.id,
 FROM societies s LEFT JOIN society_items i ON s.id IS NOT DISTINCT FROM i.society._id
 GROUP BY s._id, s.id
 """
+
+
+def collection_run(spend: DataFrame, entities: DataFrame, month: str) -> DataFrame:
+    """What to collect from each account for a closed ``month`` (``YYYY-MM``).
+
+    ``spend`` is monthly spend, ``entities`` the billing entities.  An account
+    is marked ``to_review`` unless its entities agree on one payment method and,
+    for direct debit, on one mandate.  Refunds have negative amounts.
+    """
+    means = entities.groupBy("societyId").agg(
+        F.array_sort(F.collect_set("payment")).alias("payments"),
+        F.array_sort(F.collect_set(F.when(F.col("mandatId") != "", F.col("mandatId")))).alias("mandate_ids"))
+    none = F.array().cast("array<string>")
+    payments, mandates = F.coalesce("payments", none), F.coalesce("mandate_ids", none)
+    clear = (F.size(payments) == 1) & (~F.array_contains(payments, MANDATE) | (F.size(mandates) == 1))
+    return spend.where((F.col("yearMonth") == month) & (F.col("totalAmount") != 0)).join(means, "societyId", "left").select(
+        "societyId", "societyName", F.col("totalAmount").alias("amount"), payments.alias("payments"),
+        mandates.alias("mandate_ids"), (~clear).alias("to_review"))

@@ -205,3 +205,36 @@ SELECT yearMonth, n AS accounts, m_lo + (pm - floor(pm)) * (m_hi - m_lo) AS medi
   p_lo + (pp - floor(pp)) * (p_hi - p_lo) AS p90
 FROM s""",
     }
+
+
+def spend_bridge(fiscal: DataFrame) -> DataFrame:
+    """What changed total spend from each fiscal year to the next.
+
+    Every account's change goes to one cause: ``lost`` (spent the year before
+    only), ``new`` (never spent before), ``returned`` (spent before, but not the
+    year before), else ``grown`` or ``shrunk``.  ``opening`` plus all causes is
+    ``closing``.  Years without any spend inside the range have zeros.
+    """
+    year, total = F.substring_index("fiscal_year", "-", 1).cast("int"), F.col("total")
+    none = F.lit(0).cast("decimal(18,2)")
+    first = F.min(F.when(total > 0, year)).over(Window.partitionBy("societyId"))
+    # Each total counts in its own year and, as the year before, in the next.
+    both = F.array(F.struct(year.alias("year"), total.alias("now"), none.alias("before"), F.lit(True).alias("own")),
+                   F.struct((year + 1).alias("year"), none.alias("now"), total.alias("before"), F.lit(False).alias("own")))
+    accounts = fiscal.select("societyId", first.alias("first"), F.inline(both)).groupBy("societyId", "year").agg(
+        F.min("first").alias("first"), F.sum("now").alias("now"), F.sum("before").alias("before"), F.max("own").alias("own"))
+    now, before = F.col("now"), F.col("before")
+    cause = F.when((before > 0) & (now <= 0), "lost").when((now > 0) & (F.col("first") == F.col("year")), "new") \
+        .when((now > 0) & (before <= 0), "returned").when(now > before, "grown").otherwise("shrunk")
+    causes = ("new", "returned", "grown", "shrunk", "lost")
+    years = accounts.withColumn("cause", cause).groupBy("year").agg(
+        F.max("own").alias("own"), F.sum("before").alias("opening"),
+        *[F.sum(F.when(F.col("cause") == c, now - before)).alias(c) for c in causes], F.sum("now").alias("closing"))
+    every = Window.partitionBy()  # one row per fiscal year
+    following = F.coalesce(F.lead("year").over(every.orderBy("year")), F.col("year") + 1)
+    filled = years.select("*", F.min("year").over(every).alias("low"), F.max(F.when(F.col("own"), F.col("year"))).over(every).alias("high"),
+                          following.alias("following")) \
+        .withColumn("at", F.explode(F.sequence("year", F.col("following") - 1))).where((F.col("at") > F.col("low")) & (F.col("at") <= F.col("high")))
+    amounts = [F.coalesce(F.when(F.col("at") == F.col("year"), F.col(c)), none).cast("decimal(18,2)").alias(c)
+               for c in ("opening", *causes, "closing")]
+    return filled.select(F.concat_ws("-", "at", F.col("at") + 1).alias("fiscal_year"), *amounts)

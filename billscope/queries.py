@@ -370,3 +370,11 @@ def spend_forecast_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_cluster_spend(spark: SparkSession, root: str) -> DataFrame:
     return entities.entity_cluster_spend(entity_account_clusters(spark, root), monthly_spend(spark, root))
+
+
+def spend_bridge(spark: SparkSession, root: str) -> DataFrame:
+    return portfolio.spend_bridge(fiscal_year_spend(spark, root))
+
+
+def collection_run(spark: SparkSession, root: str, month: str = "2026-05") -> DataFrame:
+    return accounts.collection_run(monthly_spend(spark, root), billing_entities(spark, root), month)

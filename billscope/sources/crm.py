@@ -31,10 +31,11 @@ def crm_organisations(responses: DataFrame) -> DataFrame:
 
     Keeps ``response_id``, ``run_at`` and ``fetched_at`` of the call, then the
     organisation's fields.  ``explode`` (not ``explode_outer``) drops accepted
-    bodies whose ``data`` is null or empty.
+    bodies whose ``data`` is null or empty.  The body is parsed inside the
+    first ``explode``, where no filter can repeat the parsing.
     """
-    parsed = parse_crm_responses(responses).where("accepted")
-    return parsed.select(
-        "response_id", "run_at", "fetched_at",
-        F.explode("parsed.data").alias("org"),
-    ).select("response_id", "run_at", "fetched_at", "org.*")
+    call = ["response_id", "run_at", "fetched_at"]
+    body = F.from_json("body", schemas.CRM_BODY, {"mode": "PERMISSIVE"})
+    accepted = F.filter(F.array(body), lambda b: b["success"])
+    return responses.where(F.col("status_code") == 200).select(*call, F.explode(accepted).alias("page")) \
+        .select(*call, F.explode("page.data").alias("org")).select(*call, "org.*")

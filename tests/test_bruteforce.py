@@ -5,8 +5,11 @@ import random
 from datetime import date
 from decimal import Decimal
 
+from billscope.functions.rules import CARD, MANDATE
+from billscope.plans.accounts import collection_run
 from billscope.plans.consumption import consumption_report, inactivity_alerts
 from billscope.plans.history import zero_spend_runs
+from billscope.plans.portfolio import spend_bridge
 
 MONTHS = [f"{y}-{m:02d}" for y in range(2022, 2027) for m in range(1, 13)]
 FISCAL = [10, 11, 12, 1, 2, 3, 4, 5, 6, 7, 8, 9]
@@ -98,3 +101,37 @@ def test_silent_runs_match_brute_force(spark):
             run = []
     got = {(r["societyId"], r["run_start"], r["run_end"], r["months"]) for r in zero_spend_runs(frame(spark, rows)).collect()}
     assert got == expect
+
+
+def test_spend_bridge_explains_every_change(spark):
+    rng = random.Random(8)
+    # No account spends in 2021-2022 or 2022-2023.
+    years = [2018, 2019, 2020, 2023, 2024]
+    totals = {(f"acc{a}", y): Decimal(rng.choice([-5, 0, 10, 10, 25])) for a in range(60) for y in years if rng.random() < 0.7}
+    fiscal = spark.createDataFrame([(a, f"{y}-{y + 1}", t) for (a, y), t in totals.items()],
+                                   "societyId string, fiscal_year string, total decimal(18,2)")
+    expect = {}
+    for year in range(2019, 2025):
+        row = dict.fromkeys(("new", "returned", "grown", "shrunk", "lost"), Decimal(0))
+        for a in {a for a, _ in totals}:
+            now, before = totals.get((a, year), Decimal(0)), totals.get((a, year - 1), Decimal(0))
+            earlier = any(t > 0 for (b, y), t in totals.items() if b == a and y < year)
+            cause = "lost" if before > 0 >= now else "new" if now > 0 and not earlier else \
+                "returned" if now > 0 >= before else "grown" if now > before else "shrunk"
+            row[cause] += now - before
+        opening, closing = (sum(t for (_, y), t in totals.items() if y == k) for k in (year - 1, year))
+        expect[f"{year}-{year + 1}"] = (opening, *row.values(), closing)
+    assert {r[0]: tuple(r[1:]) for r in spend_bridge(fiscal).collect()} == expect
+    assert spend_bridge(fiscal.where("fiscal_year = '2019-2020'")).count() == 0
+
+
+def test_collection_run_marks_unclear_means(spark):
+    # Amounts and mandates made up for this test.
+    spend = spark.createDataFrame([(Decimal(a), "n", s, "2026-05") for s, a in zip("abcdef", (5, -3, 7, 8, 0, 9))],
+                                  "totalAmount decimal(18,2), societyName string, societyId string, yearMonth string")
+    entities = spark.createDataFrame(
+        [("a", MANDATE, "m1"), ("a", MANDATE, "m1"), ("b", MANDATE, "m2"), ("b", MANDATE, "m1"), ("c", CARD, None),
+         ("d", MANDATE, ""), ("e", CARD, None)], "societyId string, payment string, mandatId string")
+    got = {r.societyId: (r.payments, r.mandate_ids, r.to_review) for r in collection_run(spend, entities, "2026-05").collect()}
+    assert got == {"a": ([MANDATE], ["m1"], False), "b": ([MANDATE], ["m1", "m2"], True), "c": ([CARD], [], False),
+                   "d": ([MANDATE], [], True), "f": ([], [], True)}

@@ -40,3 +40,8 @@ def test_spend_scan_prunes_columns(spark):
 def test_top_k_uses_group_limit(spark):
     p = plan(queries.top_accounts_by_fiscal_year(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in p
+
+
+def test_crm_bodies_are_parsed_once(spark):
+    p = queries.crm_pages(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert p.count("from_json") == 1
