@@ -129,18 +129,19 @@ def _slots(spark, filled: list[tuple[int, int, float]], shard_slots: int, seed:
                 yield pd.DataFrame({"shard": shard, "source_no": numbers, "slots": counts.astype(int)})
 
     shards = spark.range(-(-total // shard_slots)).mapInPandas(draw, "shard long, source_no int, slots long")
-    turns = spark.createDataFrame(
-        [(i, turn, n, _step(n, i, turn, seed), (seed + 7919 * turn) % n) for i, n, _ in filled for turn in range(MAX_PASSES)],
-        "source_no int, turn long, blocks long, step long, shift long")
+    passes = spark.createDataFrame(
+        [(i, n, [_step(n, i, turn, seed) for turn in range(MAX_PASSES)], [(seed + 7919 * turn) % n for turn in range(MAX_PASSES)])
+         for i, n, _ in filled], "source_no int, blocks long, steps array<long>, shifts array<long>")
     last = F.sum("slots").over(Window.partitionBy("source_no").orderBy("shard"))
-    numbered = shards.withColumn("last", last).where("slots > 0") \
+    # Joined before the slots are listed: their number is not in Spark's size
+    # estimates, so a later join could broadcast them all.
+    numbered = shards.withColumn("last", last).where("slots > 0").join(passes, "source_no") \
         .withColumn("number", F.explode(F.sequence(F.col("last") - F.col("slots"), F.col("last") - 1)))
-    sizes = turns.where("turn = 0").select("source_no", "blocks")
+    turn = F.floor(F.col("number") / F.col("blocks")).cast("int")
     # A draw may go a few slots past the last pass; those stay empty.
-    return numbered.join(sizes, "source_no").withColumn("turn", F.floor(F.col("number") / F.col("blocks"))) \
-        .join(turns.drop("blocks"), ["source_no", "turn"]) \
-        .select("shard", "source_no", ((F.col("number") % F.col("blocks") * F.col("step") + F.col("shift"))
-                                       % F.col("blocks")).alias("block"))
+    return numbered.where(turn < MAX_PASSES).select(
+        "shard", "source_no", ((F.col("number") % F.col("blocks") * F.get("steps", turn) + F.get("shifts", turn))
+                               % F.col("blocks")).alias("block"))
 
 
 def words_taken(mix: Mix) -> DataFrame:
@@ -150,7 +151,7 @@ def words_taken(mix: Mix) -> DataFrame:
     low, high = mix.span(F.col("part"))
     pieces = mix.placed.withColumn("part", F.explode(mix.parts())).select(
         "source_no", (F.col("first_block") + F.col("part")).alias("block"), "doc_id", (high - low).alias("words"))
-    taken = pieces.join(used, ["source_no", "block"]).groupBy("doc_id") \
+    taken = pieces.hint("merge").join(used, ["source_no", "block"]).groupBy("doc_id") \
         .agg(F.sum(F.col("words") * F.col("times")).alias("taken"))
     return mix.sizes.join(taken, "doc_id", "left").withColumn("taken", F.coalesce("taken", F.lit(0).cast("long")))
 
@@ -167,5 +168,5 @@ def mixed_blocks(mix: Mix, documents: DataFrame) -> DataFrame:
 
     texts = mix.placed.join(words, "doc_id").select("source_no", F.explode(F.transform(mix.parts(), piece)).alias("p")) \
         .groupBy("source_no", "p.block").agg(F.array_sort(F.collect_list(F.struct("p.place", "p.text"))).alias("parts"))
-    return mix.slots.join(texts, ["source_no", "block"]) \
+    return mix.slots.hint("merge").join(texts, ["source_no", "block"]) \
         .select("shard", "source_no", "block", F.array_join(F.col("parts.text"), " ").alias("text"))
