@@ -95,8 +95,8 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float =
         .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("texts"),
                                        F.max("entity_documents").alias("entity_documents")).where(F.col("texts") >= least_texts)
     together = store_table(together, "pairs")
-    everywhere = documents.select(F.explode(words).alias("term")) \
-        .join(together.select("term").distinct(), "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
+    # Counted before the join, so that tasks send one row per word, not one per document.
+    everywhere = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
     total = F.lit(float(max(documents.count(), 2)))
     gained = F.log(F.col("both") * total / (F.col("documents") * F.col("entity_documents")))
     telling = together.join(everywhere, "term").where(gained >= threshold * F.log(total / F.col("entity_documents"))) \
