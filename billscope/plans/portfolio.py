@@ -4,8 +4,9 @@ concentration and quantiles."""
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from billscope.plans.history import month_index, month_text
 
@@ -81,51 +82,75 @@ def spend_by_plan(fiscal: DataFrame, societies: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("accounts"), F.sum("total").cast("decimal(18,2)").alias("total"))
 
 
+def _size_class(amount: str) -> Column:
+    """Class of an amount on a logarithmic scale, about 1% wide.  It never falls
+    as the amount rises, and there are at most a few thousand classes."""
+    value = F.col(amount).cast("double")
+    return (F.signum(value) * F.floor(100 * F.log1p(F.abs(value)))).cast("int")
+
+
 def spend_pareto(fiscal: DataFrame, share: float = 0.8) -> DataFrame:
-    """How few accounts make up ``share`` of each fiscal year's positive
-    spend: the smallest n whose top-n totals reach that share."""
-    pos = fiscal.where(F.col("total") > 0)
-    w = Window.partitionBy("fiscal_year").orderBy(F.col("total").desc(), F.col("societyId"))
-    year_total = F.sum("total").over(Window.partitionBy("fiscal_year"))
-    ahead = F.coalesce(F.sum("total").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    ranked = pos.select("fiscal_year", "total", ahead.alias("ahead"), year_total.alias("year_total"))
-    target = F.col("year_total") * F.lit(Decimal(str(share)))
-    out = ranked.groupBy("fiscal_year").agg(
-        F.count(F.lit(1)).alias("accounts"),
-        F.count_if(F.col("ahead") < target).alias("accounts_needed"),
-        F.max("year_total").cast("decimal(18,2)").alias("year_total"))
-    return out.select("fiscal_year", "accounts", "accounts_needed",
-                      (F.col("accounts_needed") / F.col("accounts")).alias("account_share"), "year_total")
+    """How few accounts make up ``share`` (above 0, at most 1) of each fiscal
+    year's positive spend: the smallest n whose top-n totals reach that share.
+
+    Equal totals are counted first, then summed by size class.  Only the class
+    in which a year reaches its share is put in order, so no task holds a
+    year's accounts."""
+    if not 0 < share <= 1:
+        raise ValueError("share must be above 0 and at most 1")
+    totals = fiscal.where(F.col("total") > 0).groupBy("fiscal_year", "total").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("total").alias("amount")).withColumn("class", _size_class("total"))
+    year = Window.partitionBy("fiscal_year")  # one row per class
+    above = year.orderBy(F.desc("class")).rowsBetween(Window.unboundedPreceding, -1)
+    reached = (F.col("ahead") < F.col("target")) & (F.col("ahead") + F.col("amount") >= F.col("target"))
+    classes = totals.groupBy("fiscal_year", "class").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount")).select(
+        "fiscal_year", "class", "amount", F.sum("n").over(year).alias("accounts"), F.sum("amount").over(year).alias("year_total"),
+        F.coalesce(F.sum("n").over(above), F.lit(0)).alias("n_above"),
+        F.coalesce(F.sum("amount").over(above), F.lit(0)).alias("ahead")) \
+        .withColumn("target", F.col("year_total") * F.lit(Decimal(str(share)))).where(reached) \
+        .drop("amount").withColumnRenamed("ahead", "above")
+    before = Window.partitionBy("fiscal_year", "class").orderBy(F.desc("total")).rowsBetween(Window.unboundedPreceding, -1)
+    last = totals.join(classes, ["fiscal_year", "class"]).select(
+        "*", (F.col("above") + F.coalesce(F.sum("amount").over(before), F.lit(0))).alias("ahead"),
+        (F.col("n_above") + F.coalesce(F.sum("n").over(before), F.lit(0))).alias("n_ahead")).where(reached)
+    # Of the accounts with this total, as many as the rest of the target takes.
+    needed = F.col("n_ahead") + F.expr("(target - ahead) div total + if((target - ahead) % total > 0, 1, 0)")
+    return last.select("fiscal_year", "accounts", needed.alias("accounts_needed"),
+                       (needed / F.col("accounts")).alias("account_share"),
+                       F.col("year_total").cast("decimal(18,2)").alias("year_total"))
 
 
 def exact_spend_quantiles(spend: DataFrame) -> DataFrame:
     """Exact median and 90th percentile of account monthly spend per month
     (linear interpolation between order statistics).
 
-    Ranks come from a sort per month (spillable), and only the rows next to
-    the two interpolation points are kept before the final aggregate."""
-    w = Window.partitionBy("yearMonth").orderBy("totalAmount")
-    ranked = spend.select("yearMonth", F.col("totalAmount").cast("double").alias("v"),
-                          F.row_number().over(w).alias("r"),
-                          F.count(F.lit(1)).over(Window.partitionBy("yearMonth")).alias("n"))
-    aggs = [F.max("n").alias("accounts")]
-    near = None
-    for name, p in (("median", 0.5), ("p90", 0.9)):
-        # Interpolation point p(n - 1) between 0-based order statistics.
-        pos = F.lit(p) * (F.col("n") - 1).cast("double")
-        lo = F.floor(pos) + 1
-        frac = pos - F.floor(pos)
-        lo_v = F.max(F.when(F.col("r") == lo, F.col("v")))
-        hi_v = F.max(F.when(F.col("r") == F.least(lo + 1, F.col("n")), F.col("v")))
-        aggs += [lo_v.alias(f"{name}_lo"), hi_v.alias(f"{name}_hi"), F.max(frac).alias(f"{name}_f")]
-        band = (F.col("r") >= lo) & (F.col("r") <= lo + 1)
-        near = band if near is None else near | band
-    near = ranked.where(near)
-    out = near.groupBy("yearMonth").agg(*aggs)
-    q = {name: F.col(f"{name}_lo") + F.col(f"{name}_f") * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))
-         for name in ("median", "p90")}
-    return out.select("yearMonth", F.col("accounts").cast("long").alias("accounts"),
-                      q["median"].alias("median"), q["p90"].alias("p90"))
+    Equal amounts are counted first, then summed by size class.  Only classes
+    that hold one of the wanted ranks are put in order, so no task holds a
+    month's accounts."""
+    amounts = spend.groupBy("yearMonth", "totalAmount").agg(F.count(F.lit(1)).alias("n")) \
+        .withColumn("class", _size_class("totalAmount"))
+    month = Window.partitionBy("yearMonth")  # one row per class
+    points = {name: F.lit(p) * (F.col("accounts") - 1).cast("double") for name, p in (("median", 0.5), ("p90", 0.9))}
+    ranks = {}
+    for name, at in points.items():
+        ranks[f"{name}_lo"] = F.floor(at) + 1
+        ranks[f"{name}_hi"] = F.least(F.floor(at) + 2, F.col("accounts"))
+
+    def holds(rank: Column) -> Column:
+        return (rank > F.col("upto") - F.col("n")) & (rank <= F.col("upto"))
+
+    classes = amounts.groupBy("yearMonth", "class").agg(F.sum("n").alias("n")).select(
+        "yearMonth", "class", "n", F.sum("n").over(month).alias("accounts"), F.sum("n").over(month.orderBy("class")).alias("upto")) \
+        .where(reduce(Column.__or__, map(holds, ranks.values()))) \
+        .select("yearMonth", "class", "accounts", (F.col("upto") - F.col("n")).alias("below"))
+    within = Window.partitionBy("yearMonth", "class").orderBy("totalAmount")
+    near = amounts.join(classes, ["yearMonth", "class"]).withColumn("upto", F.col("below") + F.sum("n").over(within))
+    value = F.col("totalAmount").cast("double")
+    out = near.groupBy("yearMonth", "accounts").agg(
+        *[F.max(F.when(holds(rank), value)).alias(name) for name, rank in ranks.items()])
+    return out.select("yearMonth", "accounts", *[
+        (F.col(f"{name}_lo") + (at - F.floor(at)) * (F.col(f"{name}_hi") - F.col(f"{name}_lo"))).alias(name)
+        for name, at in points.items()])
 
 
 def approx_spend_quantiles(spend: DataFrame, accuracy: int = 10000) -> DataFrame:
