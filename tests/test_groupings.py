@@ -80,13 +80,23 @@ def test_fold_name_text():
     assert fold_name_text("   ") is None and fold_name_text(None) is None
 
 
-def test_churn_model_beats_majority_on_held_out(spark):
-    scored = queries.churn_prediction(spark, data_dir("sf0.01"))
-    test = scored.where(F.col("split") == "test").select("churn_probability", "crm_churn").collect()
-    assert len(test) >= 10
-    acc = sum((r[0] >= 0.5) == (r[1] == 1) for r in test) / len(test)
-    majority = max(sum(r[1] for r in test), len(test) - sum(r[1] for r in test)) / len(test)
-    assert acc >= majority - 0.05
+def test_churn_model_ranks_held_out_accounts(spark):
+    # Scores from before the first CRM run; a constant score would rank 0.5.
+    scored = queries.churn_prediction(spark, data_dir("sf0.1")).where("split = 'test' and earlier_probability is not null") \
+        .select("earlier_probability", "crm_churn").collect()
+    churned = [p for p, flag in scored if flag]
+    stayed = [p for p, flag in scored if not flag]
+    above = sum((a > b) + 0.5 * (a == b) for a in churned for b in stayed)
+    assert above / (len(churned) * len(stayed)) > 0.7
+
+
+def test_stopped_account_has_falling_trend(spark):
+    # Made-up spend: "stopped" pays until May 2025, "steady" to the end.
+    rows = [("stopped", f"2025-{m:02}", 100) for m in range(1, 6)] + [("steady", f"2025-{m:02}", 100) for m in range(1, 13)]
+    df = spark.createDataFrame(rows, "societyId string, yearMonth string, totalAmount int")
+    got = {r.societyId: r for r in models.spend_features(df).collect()}
+    assert got["stopped"].trend_12m < 0 and got["steady"].trend_12m == 0
+    assert got["stopped"].months_since_positive == 7 and got["steady"].positive_share_12m == 1
 
 
 def test_forecast_beats_zero_on_backtest(spark):
