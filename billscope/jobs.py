@@ -8,7 +8,7 @@ landed rows gives the same tables as one run over all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from billscope.plans import bills, crm, crm_links, ingest
 from billscope.sinks.tables import write_table
@@ -68,3 +68,13 @@ def land_crm_pages(spark: SparkSession, source_root: str, out_root: str) -> dict
         "crm_call_audit": write_table(crm.crm_response_audit(responses), _out(out_root, "crm_call_audit")),
         "crm_unlinked": write_table(crm_links.unlinked_org_count(responses), _out(out_root, "crm_unlinked")),
     }
+
+
+def merge_organisations(spark: SparkSession, table: str, batch_id: str, responses: DataFrame) -> DataFrame:
+    """Merge the CRM responses of a fetch run into the organisation table stored
+    under ``table`` and return it.  A batch merged before changes nothing."""
+    from billscope.streaming.crm import OrganisationTable
+
+    organisations = OrganisationTable(spark, table)
+    organisations.apply(batch_id, responses)
+    return organisations.organisations()

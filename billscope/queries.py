@@ -161,7 +161,15 @@ def backfill_spend_months(spark: SparkSession, root: str, first: str = "2025-01"
 
 
 def crm_org_latest(spark: SparkSession, root: str) -> DataFrame:
-    return crm.crm_org_latest(read_crm_responses(spark, root))
+    """The stored organisation table of all earlier fetch runs, with the latest
+    run merged into it."""
+    from billscope.jobs import merge_organisations
+    from billscope.sinks.tables import fresh_folder
+
+    responses, path = read_crm_responses(spark, root), fresh_folder(spark, "organisations")
+    latest = F.col("run_at").eqNullSafe(F.lit(responses.agg(F.max("run_at")).first()[0]))
+    merge_organisations(spark, path, "earlier-runs", responses.where(~latest))
+    return merge_organisations(spark, path, "latest-run", responses.where(latest))
 
 
 def fiscal_year_spend(spark: SparkSession, root: str) -> DataFrame:
