@@ -1,7 +1,7 @@
 """Allow or block web pages by url rules and, where none fits, by the company
 that their host keeps.
 
-Hosts are linked by the hyperlinks of their pages and, both ways, to the domain
+Hosts are linked by the hyperlinks of their pages and, both ways, to the domains
 above them.  Trust starts at hosts with allowed pages and follows links
 (personalised PageRank); distrust starts at hosts with blocked pages and follows
 links backwards, to those that point at them.  A host is blocked if too much of
@@ -42,16 +42,32 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
     return F.greatest(*fits) if len(fits) > 1 else fits[0]
 
 
+def domain_links(hosts: DataFrame) -> DataFrame:
+    """``source`` and ``target`` from every ``host`` to the domain above it, from
+    there to the next, and so on up to the last two labels.  Numeric addresses
+    have no domain."""
+    labels = F.split("host", r"\.")
+
+    def name(first: Column) -> Column:
+        return F.array_join(F.slice(labels, first, F.size(labels)), ".")
+
+    steps = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))),
+                        lambda i: F.struct(name(i).alias("source"), name(i + 1).alias("target")))
+    return hosts.where(~F.col("host").rlike(r"(^|\.)[0-9]+(:[0-9]*)?$")).select(F.inline(steps)) \
+        .where(F.col("source").rlike(r"^[^.]") & F.col("target").rlike(r"^[^.]+\.[^.]")).distinct()
+
+
 def host_links(pages: DataFrame) -> DataFrame:
     """``source``, ``target`` and ``weight`` of the links between different
-    hosts.  A host's own pages count their links; the domain above counts one."""
-    linked = pages.where("host <> ''").select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("target")) \
-        .select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target"))
-    below = pages.where("host <> ''").select(F.col("host").alias("source")).distinct() \
-        .withColumn("target", F.regexp_extract("source", r"^[^.]+\.([^.]+\..+)$", 1)).where("target <> ''")
-    both = below.unionByName(below.select(F.col("target").alias("source"), F.col("source").alias("target")))
-    return linked.where("source <> target").unionByName(both) \
-        .groupBy("source", "target").agg(F.count(F.lit(1)).cast("double").alias("weight"))
+    hosts.  A host's own pages count their links; each domain above it, with
+    pages or without, counts one."""
+    own = pages.where("host <> ''")
+    linked = own.select("host", F.explode(F.regexp_extract_all("html", F.lit(_LINK), F.lit(1))).alias("target")) \
+        .select(F.col("host").alias("source"), F.translate("target", _UPPER, _LOWER).alias("target")).where("source <> target")
+    linked = store_table(linked.groupBy("source", "target").agg(F.count(F.lit(1)).cast("double").alias("weight")), "hyperlinks")
+    above = domain_links(own.select("host").unionByName(linked.select(F.col("target").alias("host"))).distinct())
+    both = above.unionByName(above.select(F.col("target").alias("source"), F.col("source").alias("target")))
+    return linked.unionByName(both.withColumn("weight", F.lit(1.0))).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
 def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
