@@ -70,12 +70,31 @@ def host_links(pages: DataFrame) -> DataFrame:
     return linked.unionByName(both.withColumn("weight", F.lit(1.0))).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
 
 
-def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
+def _by_host(scores: DataFrame) -> DataFrame:
+    return scores.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
+                                        for k in ("trust", "distrust")])
+
+
+def largest_change(before: DataFrame, after: DataFrame) -> float:
+    """How far any host's share of distrust moved between two tables of scores;
+    1 if trust or distrust reached a host for the first time."""
+    sums = [F.coalesce(F.sum(F.when((F.col("late") == late) & (F.col("kind") == kind), F.col("score"))), F.lit(0.0)).alias(f"{kind}{late}")
+            for late in (0, 1) for kind in ("trust", "distrust")]
+    both = before.withColumn("late", F.lit(0)).unionByName(after.withColumn("late", F.lit(1))).groupBy("host").agg(
+        *sums, (F.sum("late") * 2 > F.count(F.lit(1))).alias("fresh"))
+    moved = F.abs(F.expr("try_divide(distrust1, trust1 + distrust1) - try_divide(distrust0, trust0 + distrust0)"))
+    return both.agg(F.max(F.when(F.col("fresh"), 1.0).otherwise(moved))).first()[0] or 0.0
+
+
+def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int | None = None,
+              tolerance: float = 1e-4) -> DataFrame:
     """``trust`` and ``distrust`` of every host that any reaches.
 
     ``seeds`` has ``host`` and its share of both.  Each round is one join and
     one sum over the host links; both kinds travel together, each along its own
-    direction.  What is left to move shrinks by ``damping`` a round."""
+    direction.  Rounds go on until eight of them reach no further host and move
+    no host's share of distrust by more than ``tolerance``, or for exactly
+    ``rounds`` if given."""
     ways = links.select(F.lit("trust").alias("kind"), F.col("source").alias("host"), "target", "weight").unionByName(
         links.select(F.lit("distrust").alias("kind"), F.col("target").alias("host"), F.col("source").alias("target"), "weight"))
     total = ways.groupBy("kind", "host").agg(F.sum("weight").alias("total"))
@@ -84,11 +103,19 @@ def propagate(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds:
     start = store_table(seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), "trust", F.lit("distrust"), "distrust")).alias("kind", "seed")).where("seed > 0"), "seeds")
     seeded = start.withColumn("score", F.col("seed") * (1 - damping)).select("kind", "host", "score")
-    moved = reduce(lambda scores, _: seeded.unionByName(scores.join(ways, ["kind", "host"]).select(
-        "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
-        .groupBy("kind", "host").agg(F.sum("score").alias("score")), range(rounds), seeded)
-    return moved.groupBy("host").agg(*[F.coalesce(F.sum(F.when(F.col("kind") == k, F.col("score"))), F.lit(0.0)).alias(k)
-                                       for k in ("trust", "distrust")])
+
+    def after(scores: DataFrame, times: int) -> DataFrame:
+        return reduce(lambda now, _: seeded.unionByName(now.join(ways, ["kind", "host"]).select(
+            "kind", F.col("target").alias("host"), (F.col("score") * F.col("share") * damping).alias("score")))
+            .groupBy("kind", "host").agg(F.sum("score").alias("score")), range(times), scores)
+
+    if rounds is not None:
+        return _by_host(after(seeded, rounds))
+    scores, change = seeded, 1.0
+    while change > tolerance:
+        before, scores = scores, store_table(after(scores, 8), "scores")
+        change = largest_change(before, scores)
+    return _by_host(scores)
 
 
 def filter_urls(pages: DataFrame, rules: dict[str, str], most_distrust: float = 0.5) -> DataFrame:
