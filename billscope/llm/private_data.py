@@ -5,8 +5,8 @@ A word can reveal one of them as well: if nearly all documents with the word hol
 the same address, naming the word is naming its owner.  The corpus tells how much
 a word discloses: the information it gives about the entity, ``log(p(e|w) /
 p(e))``, as a share of all there is to know, ``log(1 / p(e))``.  Words above a
-threshold are removed from the documents that hold the entity; other documents
-stay as they are.
+threshold are removed from all documents, also from those without the entity,
+where they would still give it away.
 
 Patterns use no repeated groups, so that long runs can't exhaust the matcher's
 stack.  Dots and single separators that join parts are first turned into one
@@ -77,20 +77,20 @@ def base_spans(text: Column) -> Column:
 
 
 def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float = 0.95, least_texts: int = 3) -> DataFrame:
-    """``doc_id`` and the ``terms`` in it that reveal one of its entities.
+    """``doc_id`` and the ``terms`` in it that reveal an entity, whether or not
+    the document holds the entity itself.
 
     ``found`` has ``doc_id``, ``text`` and ``base`` (its spans).  A term must
     occur with the entity in ``least_texts`` different texts, so that copies
     are no evidence.  How many documents hold a term is counted over all.
     """
-    held = found.where("size(base) > 0").select("doc_id", F.xxhash64("text").alias("copy"), "text", F.explode(
+    held = found.where("size(base) > 0").select(F.xxhash64("text").alias("copy"), "text", F.explode(
         F.array_distinct(F.transform("base", lambda s: F.concat(s["kind"].cast("string"), F.lit(":"), s["value"])))).alias("entity"))
     shared = held.groupBy("entity", "copy").agg(F.count(F.lit(1)).alias("documents")) \
         .groupBy("entity").agg(F.sum("documents").alias("entity_documents"), F.count(F.lit(1)).alias("texts")) \
         .where(F.col("texts") >= least_texts).drop("texts")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    near = store_table(held.join(shared, "entity").select("doc_id", "copy", "entity", "entity_documents",
-                                                          F.explode(words).alias("term")), "terms")
+    near = held.join(shared, "entity").select("copy", "entity", "entity_documents", F.explode(words).alias("term"))
     together = near.groupBy("entity", "term", "copy").agg(F.count(F.lit(1)).alias("n"), F.max("entity_documents").alias("entity_documents")) \
         .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("texts"),
                                        F.max("entity_documents").alias("entity_documents")).where(F.col("texts") >= least_texts)
@@ -101,7 +101,9 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float =
     gained = F.log(F.col("both") * total / (F.col("documents") * F.col("entity_documents")))
     telling = together.join(everywhere, "term").where(gained >= threshold * F.log(total / F.col("entity_documents"))) \
         .where(F.col("entity_documents") < total)
-    return near.join(telling.select("entity", "term"), ["entity", "term"]).groupBy("doc_id") \
+    # Stored, so that its size is known and a small table is sent to the documents, not their words to it.
+    telling = store_table(telling.select("term").distinct(), "telling")
+    return documents.select("doc_id", F.explode(words).alias("term")).join(telling, "term").groupBy("doc_id") \
         .agg(F.array_sort(F.collect_set("term")).alias("terms"))
 
 
@@ -113,12 +115,11 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     held = store_table(based.where("size(base) > 0"), "entities")
     terms = disclosing_terms(own, held)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    placed = held.join(terms, "doc_id", "left").select("doc_id", "base", F.concat("base", F.coalesce(
-        F.when(F.col("terms").isNotNull(), spans(F.col("text"), pattern, "term")),
-        F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>"))).alias("found"))
     none = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
-    return own.join(placed, "doc_id", "left").withColumns(
-        {"base": F.coalesce("base", none), "found": F.coalesce("found", none)})
+    base = F.coalesce("base", none)
+    return own.join(held.select("doc_id", "base"), "doc_id", "left").join(terms, "doc_id", "left").withColumns({
+        "base": base, "found": F.concat(base, F.when(F.col("terms").isNotNull(), spans(F.col("text"), pattern, "term")).otherwise(none))}) \
+        .drop("terms")
 
 
 def span_list(found: Column) -> Column:

@@ -183,3 +183,13 @@ def test_words_that_reveal_an_address_are_found(spark):
     found = find_private_data(docs).select("doc_id", F.transform("found", lambda s: s["value"]).alias("v")).collect()
     values = {r.doc_id: set(r.v) for r in found}
     assert "swordfish" in values[0] and "the" not in values[0] and values[10] == set()
+
+
+def test_revealing_words_go_from_documents_without_the_address(spark):
+    # People and addresses made up for this test.
+    rows = [(i, f"note {i} the swordfish club writes from box@club.example today {'again ' * i}") for i in range(6)]
+    rows += [(6, "the Swordfish meets today")] + [(10 + i, f"note {i} the weather today is fine") for i in range(300)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    masked = {r.doc_id: r.text for r in sanitise(docs).collect()}
+    assert masked[6] == "the  meets today" and "swordfish" not in masked[0] and "@" not in masked[0]
+    assert masked[10] == rows[7][1]
