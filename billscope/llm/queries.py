@@ -28,8 +28,9 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Log-probability of every document under a model of the corpus."""
-    return language_model.language_model_scores(_table(spark, folder, "documents"))
+    """Log-probability of every document under a model of the corpus that looks
+    back two words."""
+    return language_model.language_model_scores(_table(spark, folder, "documents"), order=3)
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

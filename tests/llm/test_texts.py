@@ -17,6 +17,7 @@ from billscope.llm.language_model import language_model_scores
 from billscope.llm.mixing import mix_sources, mixed_blocks, words_taken
 from billscope.llm.near_duplicates import near_duplicates
 from billscope.llm.private_data import find_private_data, private_data_report, sanitise
+from billscope.llm.queries import document_scores
 from billscope.llm.repeats import maximal_repeats, remove_repeats
 
 WORDS = [a + b for a in ("ba", "ko", "mi", "ru", "te", "so", "né") for b in ("", "la", "ren", "st", "ty", "vo", "zim")]
@@ -193,3 +194,21 @@ def test_revealing_words_go_from_documents_without_the_address(spark):
     masked = {r.doc_id: r.text for r in sanitise(docs).collect()}
     assert masked[6] == "the  meets today" and "swordfish" not in masked[0] and "@" not in masked[0]
     assert masked[10] == rows[7][1]
+
+
+def test_landed_documents_are_scored_with_two_words_of_history(spark, documents, texts, scratch):
+    documents.write.parquet(f"{scratch}/documents.parquet")
+    grams = Counter()
+    for i, text in texts.items():
+        if zlib.crc32(str(i).encode()) % 5 != 1:
+            own = (*folded(text), None)
+            grams.update(own[k:k + n] for n in (1, 2, 3) for k in range(len(own) - n + 1))
+    single = [c for g, c in grams.items() if len(g) == 1]
+    for row in document_scores(spark, scratch).collect():
+        own, total = (*folded(texts[row.doc_id]), None), 0.0
+        for k in range(len(own)):
+            p = (grams[own[k:k + 1]] + 0.5) / (sum(single) + 0.5 * (len(single) + 1))
+            for n in range(1, min(k, 2) + 1):
+                p = (grams[own[k - n:k + 1]] + 20 * p) / (grams[own[k - n:k]] + 20)
+            total += math.log10(p)
+        assert row.score == pytest.approx(total)
