@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from billscope.llm import (decontamination, isolation, language_model, mixing, near_duplicates, private_data, repeats,
-                           url_filters, warc, wrappers)
+from billscope.llm import (decontamination, isolation, language_model, mixing, near_duplicates, phrases, private_data,
+                           quality_classifier, repeats, url_filters, warc, wrappers)
 
 #: Which pages may be used, by host and start of the path.
 URL_RULES = {
@@ -73,3 +73,13 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all sources takes from every document."""
     return mixing.words_taken(mixing.mix_sources(_table(spark, folder, "documents"), block_words=32))
+
+
+def document_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is clean, learnt from the labelled ones."""
+    return quality_classifier.quality_scores(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def common_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The words of every language that belong together."""
+    return phrases.collocations(_table(spark, folder, "documents"))
