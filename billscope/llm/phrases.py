@@ -28,7 +28,7 @@ from billscope.llm.words import mix, span_hashes
 from billscope.sinks.tables import store_table
 
 #: Characters of a chunk, about, and words behind one part of all filters.
-CHUNK_CHARACTERS, PART_WORDS = 12_000_000, 4_000_000
+CHUNK_CHARACTERS, PART_WORDS = 5_000_000, 4_000_000
 #: Leading bits of a permuted phrase that its slot stands for.
 QUOTIENT_BITS = 16
 #: Parts that number the words among themselves.
@@ -123,8 +123,8 @@ def _chunk(lang: str, texts: list[str]) -> tuple:
     edges = np.flatnonzero((kind[1:] > 0) != (kind[:-1] > 0)) + 1
     start, end = edges[0::2], edges[1::2]
     _, at, which, count = np.unique(span_hashes(data, start, end, False), return_index=True, return_inverse=True, return_counts=True)
-    breaks = np.cumsum(kind == 2)
-    apart = np.flatnonzero(breaks[start[1:]] > breaks[end[:-1] - 1]) + 1
+    breaks = np.searchsorted(np.flatnonzero(kind == 2), start)
+    apart = np.flatnonzero(breaks[1:] > breaks[:-1]) + 1
     words = [text[a - 1:b - 1].decode() for a, b in zip(start[at].tolist(), end[at].tolist())]
     return uuid.uuid4().int >> 65, lang, len(start), pack(np.insert(which + 1, apart, 0).astype(np.int32)), words, count.tolist()
 
