@@ -21,14 +21,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from billscope.llm.language_model import pack, unpack
 from billscope.llm.words import mix, span_hashes
 from billscope.sinks.tables import store_table
 
-#: Characters of a chunk, about, and words behind one part of all filters.
-CHUNK_CHARACTERS, PART_WORDS = 5_000_000, 4_000_000
+#: Bytes of a chunk, about, and words behind one part of all filters.
+CHUNK_BYTES, PART_WORDS = 3_000_000, 4_000_000
 #: Leading bits of a permuted phrase that its slot stands for.
 QUOTIENT_BITS = 16
 #: Parts that number the words among themselves.
@@ -114,7 +116,7 @@ class CountingFilter(NamedTuple):
 _FILTER = "slot int, held binary, rest binary, second binary, count binary"
 
 
-def _chunk(lang: str, texts: list[str]) -> tuple:
+def _chunk(lang: str, texts: list[str]) -> pa.RecordBatch:
     """A chunk's row: its words as numbers in its own vocabulary, 0 where a phrase
     can't go on, and the vocabulary with counts."""
     text = ("\n".join(texts) + "\n").encode().lower()
@@ -126,21 +128,19 @@ def _chunk(lang: str, texts: list[str]) -> tuple:
     breaks = np.searchsorted(np.flatnonzero(kind == 2), start)
     apart = np.flatnonzero(breaks[1:] > breaks[:-1]) + 1
     words = [text[a - 1:b - 1].decode() for a, b in zip(start[at].tolist(), end[at].tolist())]
-    return uuid.uuid4().int >> 65, lang, len(start), pack(np.insert(which + 1, apart, 0).astype(np.int32)), words, count.tolist()
+    return pa.RecordBatch.from_pydict({
+        "chunk": [uuid.uuid4().int >> 65], "lang": [lang], "total": [len(start)], "tokens": [pack(np.insert(which + 1, apart, 0).astype(np.int32))],
+        "words": [words], "counts": [count]})
 
 
-def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    held: dict[str, list[str]] = {}
-    size = 0
-    columns = ["chunk", "lang", "total", "tokens", "words", "counts"]
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Chunks of each batch; only one chunk's texts are copied at a time."""
     for batch in batches:
-        for lang, text in zip(batch["lang"], batch["text"]):
-            held.setdefault(lang, []).append(text)
-            size += len(text)
-            if size > CHUNK_CHARACTERS:
-                yield pd.DataFrame([_chunk(*x) for x in held.items()], columns=columns)
-                held, size = {}, 0
-    yield pd.DataFrame([_chunk(*x) for x in held.items()], columns=columns)
+        piece = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False)) // CHUNK_BYTES
+        for k in np.unique(piece):
+            part = batch.filter(pa.array(piece == k))
+            for lang in pc.unique(part["lang"]):
+                yield _chunk(lang.as_py(), part["text"].filter(pc.equal(part["lang"], lang)).to_pylist())
 
 
 def _numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -260,7 +260,7 @@ def collocations(documents: DataFrame, least: int = 30, most: int = 2000) -> Dat
     punctuation or line breaks; A-Z count as a-z.  A null language is ``und``.  Null
     and empty texts hold no words; repeated rows count as often as they occur."""
     own = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where("text <> ''")
-    chunks = store_table(own.mapInPandas(
+    chunks = store_table(own.mapInArrow(
         _chunks, "chunk long, lang string, total long, tokens binary, words array<string>, counts array<long>"), "chunks")
     totals = chunks.groupBy("lang").agg(F.sum("total").alias("n"))
     numbering = Window.partitionBy("part").orderBy("lang", "word")
