@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 
 def latest_versions(df: DataFrame, key: str, order: str, count_as: str | None = None) -> DataFrame:
@@ -22,3 +22,15 @@ def latest_versions(df: DataFrame, key: str, order: str, count_as: str | None =
     if count_as:
         cols.append(count_as)
     return out.select(*cols)
+
+
+def version_intervals(df: DataFrame, key: str, order: str, landed: str) -> DataFrame:
+    """When each version was the current one: from ``since``, its first landing, to
+    ``until``, the first landing of any later version (null if there is none).
+    Versions that landed after a later one never count and are left out.
+
+    Repeated copies collapse before the window, which so holds one row per version."""
+    others = [c for c in df.columns if c not in (key, order, landed)]
+    versions = df.groupBy(key, order).agg(*(F.first(c).alias(c) for c in others), F.min(landed).alias("since"))
+    later = Window.partitionBy(key).orderBy(F.desc(order)).rowsBetween(Window.unboundedPreceding, -1)
+    return versions.withColumn("until", F.min("since").over(later)).where("until is null or until > since")

@@ -8,7 +8,7 @@ under their own names.  The tests compare each query with its statement.
 from __future__ import annotations
 
 from billscope.plans import (
-    accounts, bills, consumption, crm, crm_links, entities, history, merged, portfolio, quality,
+    accounts, bills, consumption, crm, crm_links, entities, hindsight, history, merged, portfolio, quality,
 )
 
 
@@ -31,6 +31,8 @@ def oracle_queries() -> dict[str, str]:
         "crm_portfolio": crm.CRM_PORTFOLIO_SQL,
         "merged_report": merged.merged_report_sql(
             consumption.consumption_report_sql(ms), accounts.ACCOUNT_BASE_SQL, crm.CRM_PORTFOLIO_SQL),
+        "churn_observations": hindsight.CHURN_OBSERVATIONS_SQL,
+        "spend_completeness": hindsight.spend_completeness_sql(ms),
         **history.history_sql(ms),
         **portfolio.portfolio_sql(ms),
         **quality.QUALITY_SQL,

@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.plans import (
-    accounts, bills, consumption, crm, crm_links, entities, history, ingest, merged, models, portfolio,
+    accounts, bills, consumption, crm, crm_links, entities, hindsight, history, ingest, merged, models, portfolio,
     quality,
 )
 from billscope.sources import (
@@ -386,3 +386,15 @@ def spend_bridge(spark: SparkSession, root: str) -> DataFrame:
 
 def collection_run(spark: SparkSession, root: str, month: str = "2026-05") -> DataFrame:
     return accounts.collection_run(monthly_spend(spark, root), billing_entities(spark, root), month)
+
+
+def churn_observations(spark: SparkSession, root: str) -> DataFrame:
+    return hindsight.churn_observations(read_bills(spark, root), read_societies(spark, root), read_crm_responses(spark, root))
+
+
+def churn_score_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    return hindsight.churn_score_accuracy(hindsight.churn_scores(churn_observations(spark, root)))
+
+
+def spend_completeness(spark: SparkSession, root: str) -> DataFrame:
+    return hindsight.spend_completeness(read_bills(spark, root), read_societies(spark, root))
