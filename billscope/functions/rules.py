@@ -43,13 +43,14 @@ def round_half_even_2(c: Column) -> Column:
     return F.rint(c * F.lit(100.0)) / F.lit(100.0)
 
 
-def percent_change(current: Column | str, previous: Column | str) -> Column:
+def percent_change(current: Column | str, previous: Column | str, rounded: bool = True) -> Column:
     """Percentage change with the project's rules, in order: both 0 gives 0;
     previous 0 gives +Infinity; current 0 gives -100; else
-    (current - previous) / |previous| x 100, rounded to 2 places."""
+    (current - previous) / |previous| x 100, rounded to 2 places unless
+    ``rounded`` is false."""
     cur, prev = _col(current), _col(previous)
     ratio = ((cur - prev).cast("double") / F.abs(prev).cast("double")) * F.lit(100.0)
     return (F.when((cur == 0) & (prev == 0), F.lit(0.0))
             .when(prev == 0, F.lit(float("inf")))
             .when(cur == 0, F.lit(-100.0))
-            .otherwise(round_half_even_2(ratio)))
+            .otherwise(round_half_even_2(ratio) if rounded else ratio))

@@ -8,7 +8,7 @@ landed rows gives the same tables as one run over all of them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.plans import bills, crm, crm_links, ingest
 from billscope.sinks.tables import write_table
@@ -78,3 +78,16 @@ def merge_organisations(spark: SparkSession, table: str, batch_id: str, response
     organisations = OrganisationTable(spark, table)
     organisations.apply(batch_id, responses)
     return organisations.organisations()
+
+
+def merge_runs(spark: SparkSession, table: str, responses: DataFrame) -> DataFrame:
+    """Merge every fetch run in ``responses`` into the organisation table stored under
+    ``table``, oldest first, and return what each merge changed.  Runs merged before
+    are skipped without reading their responses."""
+    from billscope.plans.hindsight import fetch_runs
+    from billscope.streaming.crm import OrganisationTable
+
+    organisations = OrganisationTable(spark, table)
+    for run in fetch_runs(responses):
+        organisations.apply(run.strftime("run-%Y%m%dT%H%M%S.%f"), responses.where(F.col("run_at") == F.lit(run)))
+    return organisations.merges().drop("batch")

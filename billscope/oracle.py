@@ -8,7 +8,8 @@ under their own names.  The tests compare each query with its statement.
 from __future__ import annotations
 
 from billscope.plans import (
-    accounts, bills, consumption, crm, crm_links, entities, hindsight, history, merged, portfolio, quality,
+    accounts, bills, consumption, crm, crm_links, entities, hindsight, history, master, merged, portfolio,
+    quality,
 )
 
 
@@ -31,6 +32,9 @@ def oracle_queries() -> dict[str, str]:
         "crm_portfolio": crm.CRM_PORTFOLIO_SQL,
         "merged_report": merged.merged_report_sql(
             consumption.consumption_report_sql(ms), accounts.ACCOUNT_BASE_SQL, crm.CRM_PORTFOLIO_SQL),
+        "account_master": master.account_master_sql(crm.CRM_PAGES_SQL),
+        "crm_org_merge": crm.CRM_ORG_MERGE_SQL,
+        "unsummarised_bills": quality.unsummarised_bills_sql(consumption.inactivity_alerts_sql(ms)),
         "churn_observations": hindsight.CHURN_OBSERVATIONS_SQL,
         "spend_completeness": hindsight.spend_completeness_sql(ms),
         **history.history_sql(ms),

@@ -165,3 +165,21 @@ def org_table(merged: DataFrame, latest_run_at) -> DataFrame:
         "org_id", "name", "cf_society", "company_status", "cf_golive", "cf_contract_end",
         "cf_churn", "manager_name", "update_time", "first_seen", "last_seen",
         F.coalesce(F.col("last_seen") == latest_run_at, F.lit(False)).alias("in_latest_run"))
+
+
+#: DuckDB statement of what merging each fetch run changes: the organisations as of
+#: every run, compared with those as of the run before.
+CRM_ORG_MERGE_SQL = f"""
+WITH p AS ({CRM_PAGES_SQL}),
+runs AS (SELECT DISTINCT run_at AS t FROM crm_responses WHERE status_code = 200 AND json_extract(body, '$.success') = 'true'),
+n AS (SELECT t, lag(t) OVER (ORDER BY t) AS before FROM runs),
+st AS (SELECT t, org_id, max(run_at) OVER (PARTITION BY t, org_id) = t AS seen,
+    row(name, cf_society, CASE WHEN cf_status IN ('763', '755', '746') THEN 'ACTIF' WHEN cf_status IN ('747', '748', '751') THEN 'INACTIF'
+      WHEN cf_status IN ('749', '750') THEN 'TEST' ELSE cf_status END, cf_golive, cf_contract_end, cf_churn, manager_name, update_time) AS f
+  FROM runs JOIN p ON run_at <= t
+  QUALIFY row_number() OVER (PARTITION BY t, org_id ORDER BY update_time DESC NULLS LAST, run_at DESC, fetched_at DESC) = 1)
+SELECT a.t AS run_at, count(*) FILTER (WHERE b.t IS NULL) AS added,
+  count(*) FILTER (WHERE b.t IS NOT NULL AND a.seen AND a.f IS DISTINCT FROM b.f) AS changed,
+  count(*) FILTER (WHERE b.t IS NOT NULL AND a.seen AND a.f IS NOT DISTINCT FROM b.f) AS unchanged,
+  count(*) FILTER (WHERE NOT a.seen) AS absent, count(*) AS stored
+FROM st a JOIN n ON n.t = a.t LEFT JOIN st b ON b.t = n.before AND b.org_id IS NOT DISTINCT FROM a.org_id GROUP BY a.t"""

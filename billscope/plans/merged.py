@@ -10,6 +10,13 @@ from billscope.functions.output import as_sheet_text, coerce_number
 NUMERIC_SHEET_COLUMNS = ("sub_price", "fy_2022_2023", "fy_2023_2024", "fy_2024_2025")
 
 
+def with_master_names(merged: DataFrame, master: DataFrame) -> DataFrame:
+    """The merged report with the account master's names in ``societyName``, the
+    column that is published, in place of the CRM's."""
+    names = master.select("societyId", F.col("societyName").alias("_name"))
+    return merged.join(names, "societyId", "left").withColumn("societyName", F.col("_name")).select(*merged.columns)
+
+
 def merged_report(consumption: DataFrame, base: DataFrame, portfolio: DataFrame) -> DataFrame:
     """Consumption report left-joined to the account extract, then to the CRM
     portfolio, on the account id as text.  A CRM id carried by several

@@ -8,7 +8,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, functions as F
 
 from billscope.functions import is_object_id, object_id_key, utc_date, utc_month
-from billscope.plans.bills import current_bills, monthly_spend, qualifying_spend_bills
+from billscope.plans.bills import (
+    SPEND_CUTOFF, SUMMARY_BILL_TYPE, current_bills, label_accounts, monthly_spend, qualifying_spend_bills,
+)
 
 STANDARD_TYPES = ("resume", "detail", "credit", "proforma")
 DEFAULT_LATENESS = timedelta(hours=72)
@@ -157,6 +159,38 @@ def approx_active_accounts(bills: DataFrame, lg_k: int = 12) -> DataFrame:
         "yearMonth", F.hll_sketch_estimate("sketch").alias("accounts"))
 
 
+def unsummarised_bills(bills: DataFrame, societies: DataFrame, alerts: DataFrame) -> DataFrame:
+    """Accounts with detail or credit bills created after their latest summary bill (or
+    without any summary): activity that monthly spend doesn't show yet.  ``alerted``
+    tells whether ``alerts`` (inactivity alerts) lists the account all the same."""
+    key = object_id_key("societyId")
+    current = current_bills(bills.select("_id", "type", "societyId", "createdAt", "updatedAt", "price")).where(
+        F.col("type").isin(SUMMARY_BILL_TYPE, "detail", "credit") & (F.col("createdAt") > F.lit(SPEND_CUTOFF)) & key.isNotNull()) \
+        .select(key.alias("key"), (F.col("type") == SUMMARY_BILL_TYPE).alias("summary"), "createdAt", "price.amount")
+    last = current.where("summary").groupBy("key").agg(F.max("createdAt").alias("last_summary"))
+    open_ = current.where("not summary").join(last, "key", "left").where("last_summary is null or createdAt > last_summary") \
+        .groupBy("key").agg(F.max("last_summary").alias("last_summary"), F.count(F.lit(1)).alias("bills"),
+                            F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(18,2)").alias("amount"), F.min("createdAt").alias("oldest"))
+    listed = alerts.select(F.col("societyId").alias("key"), F.lit(True).alias("alerted"))
+    return label_accounts(open_, societies).join(listed, "key", "left").select(
+        F.col("key").alias("societyId"), "societyName", "last_summary", "bills", "amount", "oldest",
+        F.coalesce("alerted", F.lit(False)).alias("alerted"))
+
+
+def unsummarised_bills_sql(alerts_sql: str) -> str:
+    """DuckDB statement of :func:`unsummarised_bills`."""
+    return f"""
+WITH al AS ({alerts_sql}),
+q AS (SELECT lower(societyId) AS k, type, createdAt, price.amount AS amount
+  FROM (SELECT * FROM bills QUALIFY row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) = 1)
+  WHERE createdAt > TIMESTAMPTZ '2022-10-01 00:00:00+00' AND regexp_full_match(societyId, '[0-9a-fA-F]{{24}}')),
+l AS (SELECT k, max(createdAt) AS t FROM q WHERE type = 'resume' GROUP BY k)
+SELECT q.k AS societyId, replace(s.name, '+Simple', 'Plus Simple') AS societyName, l.t AS last_summary, count(*) AS bills,
+  CAST(coalesce(sum(amount), 0) AS DECIMAL(18,2)) AS amount, min(q.createdAt) AS oldest, q.k IN (SELECT societyId FROM al) AS alerted
+FROM q JOIN societies s ON s._id = q.k LEFT JOIN l ON l.k = q.k
+WHERE type IN ('detail', 'credit') AND (l.t IS NULL OR q.createdAt > l.t) GROUP BY q.k, s.name, l.t"""
+
+
 _CURRENT_BILLS_SQL = """cur AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY _id ORDER BY updatedAt DESC) AS rn FROM bills) WHERE rn = 1
 )"""

@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from billscope.plans import (
-    accounts, bills, consumption, crm, crm_links, entities, hindsight, history, ingest, merged, models, portfolio,
+    accounts, bills, consumption, crm, crm_links, entities, hindsight, history, ingest, master, merged, models, portfolio,
     quality,
 )
 from billscope.sources import (
@@ -105,12 +105,16 @@ def csv_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return read_csv_table(spark, path, entities.schema)
 
 
-def publish_workbooks(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Publish the reports into a fresh output folder; rows and cells per table."""
+def publish_workbooks(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, master_names: bool = False) -> DataFrame:
+    """Publish the reports into a fresh output folder; rows and cells per table.
+    With ``master_names``, accounts absent from the CRM are published with their names too."""
     from billscope.plans.publish import publish_workbooks as publish
     from billscope.sinks.tables import fresh_folder
 
-    return publish(spark, fresh_folder(spark, "published"), merged_report(spark, root),
+    report = merged_report(spark, root)
+    if master_names:
+        report = merged.with_master_names(report, account_master(spark, root))
+    return publish(spark, fresh_folder(spark, "published"), report,
                    negotiated_rates(spark, root), inactivity_alerts(spark, root, as_of),
                    billing_entities(spark, root), inactive_entities(spark, root))
 
@@ -398,3 +402,24 @@ def churn_score_accuracy(spark: SparkSession, root: str) -> DataFrame:
 
 def spend_completeness(spark: SparkSession, root: str) -> DataFrame:
     return hindsight.spend_completeness(read_bills(spark, root), read_societies(spark, root))
+
+
+def account_master(spark: SparkSession, root: str) -> DataFrame:
+    return master.account_master(read_societies(spark, root), crm_links.linked_orgs(read_crm_responses(spark, root)), read_bills(spark, root))
+
+
+def account_health_score(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return master.account_health_score(read_societies(spark, root), monthly_spend(spark, root),
+                                       crm_links.linked_orgs(read_crm_responses(spark, root)), churn_prediction(spark, root), as_of)
+
+
+def crm_org_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Every fetch run merged into an organisation table that starts empty."""
+    from billscope.jobs import merge_runs
+    from billscope.sinks.tables import fresh_folder
+
+    return merge_runs(spark, fresh_folder(spark, "organisations"), read_crm_responses(spark, root))
+
+
+def unsummarised_bills(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    return quality.unsummarised_bills(read_bills(spark, root), read_societies(spark, root), inactivity_alerts(spark, root, as_of))
