@@ -1,51 +1,46 @@
-"""Monthly spend kept current batch by batch instead of recomputed.
-
-State, in a :class:`~billscope.sinks.batches.BatchTables` folder:
-
-* ``versions``: the current version of every bill seen so far, partitioned
-  by the leading hex digits of ``_id``.  Document ids start with their
-  creation time, so new bills and revisions of recent bills fall in a few
-  recent buckets, and a batch rewrites only those;
-* ``cells``: per (account key, month) the exact spend total and the number
-  of qualifying bills, partitioned by month.  Cells whose count falls to 0
-  stay as rows and are filtered out on read.
-
-A batch of landed bill copies is reduced to its latest version per ``_id``,
-merged with the stored versions of those ids only (a later ``updatedAt``
-wins; an older or equal one changes nothing), and the difference between
-the new and old contributions is added to the touched cells.  Only touched
-buckets and months are rewritten.
+"""Spend kept current batch by batch instead of recomputed.
+
+State, in an :class:`~billscope.sinks.appended.AppendedTables` folder:
+
+* ``versions``: bill versions that were the current one when they came, with the
+  version they replaced, partitioned by the leading hex digits of ``_id``.  Document
+  ids start with their creation time, so a batch looks up earlier versions in a few
+  recent buckets;
+* ``months`` and ``days``: what each batch changed in the spend of an account and
+  month, and of an account, day and bill type.
+
+A batch of landed copies is reduced to the latest version per ``_id``.  Those newer
+than the stored version are added, and their spend, less that of the versions they
+replace, goes to the changes.  Reading adds the changes up.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from billscope import schemas
-from billscope.functions import object_id_key, utc_month
+from billscope.functions import object_id_key, utc_date, utc_month
 from billscope.operators.versions import latest_versions
 from billscope.plans.bills import SPEND_CUTOFF, SUMMARY_BILL_TYPE, label_accounts, spend_rows
-from billscope.sinks.batches import BatchTables
+from billscope.plans.quality import daily_layout
+from billscope.sinks.appended import AppendedTables
 from billscope.sinks.tables import store_table, write_table
 
 #: Leading characters of ``_id`` that name a bucket of the bill-version
 #: state.  Three hex digits of an id's creation time span about 12 days.
 ID_PREFIX = 3
 
-VERSIONS = StructType([
-    StructField("bucket", StringType()),
-    *schemas.BILLS.fields,
-])
-CELLS = StructType([
-    StructField("key", StringType()),
-    StructField("yearMonth", StringType()),
-    StructField("total", schemas.AMOUNT),
-    StructField("bills", LongType()),
-])
+_SPENT = ["type", "societyId", "createdAt", "price"]
+VERSIONS = StructType([StructField("bucket", StringType()), *schemas.BILLS.fields,
+                       StructField("replaced", StructType([schemas.BILLS[c] for c in _SPENT]))])
+_CHANGE = [StructField("amount", schemas.AMOUNT), StructField("bills", LongType())]
+MONTHS = StructType([StructField("key", StringType()), StructField("yearMonth", StringType()), *_CHANGE])
+DAYS = StructType([StructField("societyId", StringType()), StructField("day", DateType()), StructField("t", StringType()), *_CHANGE])
 
 
 def id_bucket(prefix: int = ID_PREFIX) -> F.Column:
@@ -53,57 +48,64 @@ def id_bucket(prefix: int = ID_PREFIX) -> F.Column:
     return F.lower(F.substring("_id", 1, prefix))
 
 
-def contributions(versions: DataFrame, sign: int, bill_type: str = SUMMARY_BILL_TYPE,
-                  cutoff: datetime = SPEND_CUTOFF) -> DataFrame:
-    """Spend contribution (key, yearMonth, amount, bills) of bill versions,
-    with ``sign`` -1 to withdraw them."""
-    key = object_id_key("societyId")
-    q = versions.where((F.col("type") == bill_type) & (F.col("createdAt") > F.lit(cutoff)) & key.isNotNull())
-    return q.select(key.alias("key"), utc_month("createdAt").alias("yearMonth"),
-                    (F.coalesce(F.col("price.amount"), F.lit(0)) * sign).alias("amount"),
-                    F.lit(sign).cast("long").alias("bills"))
+def _sum(changes: DataFrame) -> DataFrame:
+    """Changes added up per key; those that cancel out are left out."""
+    keys = [c for c in changes.columns if c not in ("amount", "bills")]
+    return changes.groupBy(*keys).agg(F.sum("amount").cast(schemas.AMOUNT).alias("amount"), F.sum("bills").alias("bills")) \
+        .where("amount <> 0 or bills <> 0")
+
+
+def _latest(versions: DataFrame) -> DataFrame:
+    return latest_versions(versions.drop("replaced"), "_id", "updatedAt")
 
 
 class IncrementalSpend:
-    """Monthly spend state under ``root``, updated one batch at a time."""
+    """Spend state under ``root``, updated one batch at a time."""
 
     def __init__(self, spark: SparkSession, root: str, prefix: int = ID_PREFIX):
-        self.spark = spark
         self.prefix = prefix
-        self.tables = BatchTables(spark, root, {"versions": (VERSIONS, "bucket"), "cells": (CELLS, "yearMonth")})
+        self.tables = AppendedTables(spark, root, {"versions": (VERSIONS, "bucket"), "months": (MONTHS, None), "days": (DAYS, None)})
 
     def apply(self, batch_id: str, copies: DataFrame, high_water=None) -> bool:
         """Merge a batch of landed bill copies; a committed batch is a no-op."""
-        return self.tables.apply(batch_id, lambda: self._merge(copies), high_water)
-
-    def _merge(self, copies: DataFrame) -> dict[str, DataFrame]:
-        t = self.tables
-        batch = latest_versions(copies.select(*schemas.BILLS.fieldNames()), "_id", "updatedAt") \
-            .withColumn("bucket", id_bucket(self.prefix))
-        buckets = t.touched(batch, "bucket")
-        stored = t.read("versions", buckets)
-        old = stored.join(batch.select("_id"), "_id", "left_semi")
-        merged = latest_versions(old.unionByName(batch), "_id", "updatedAt")
-        versions = stored.join(batch.select("_id"), "_id", "left_anti").unionByName(merged)
-
-        delta = contributions(merged, 1).unionByName(contributions(old, -1)) \
-            .groupBy("key", "yearMonth").agg(F.sum("amount").alias("d_total"), F.sum("bills").alias("d_bills"))
-        months = t.touched(delta, "yearMonth")
-        cells = t.read("cells", months)
-        new_cells = cells.join(delta, ["key", "yearMonth"], "full_outer").select(
-            "key", "yearMonth",
-            (F.coalesce("total", F.lit(0)) + F.coalesce("d_total", F.lit(0))).cast(schemas.AMOUNT).alias("total"),
-            (F.coalesce("bills", F.lit(0)) + F.coalesce("d_bills", F.lit(0))).cast("long").alias("bills"))
-        return {"versions": versions, "cells": new_cells}
+        return self.tables.apply(batch_id, lambda write: self._merge(copies, write), high_water)
+
+    def _merge(self, copies: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> None:
+        copies = copies.select(*schemas.BILLS.fieldNames()).withColumn("bucket", id_bucket(self.prefix))
+        batch = latest_versions(copies, "_id", "updatedAt")
+        # Bounded by the calendar: one bucket is some days of document ids.
+        buckets = [r[0] for r in copies.select("bucket").distinct().collect()]
+        stored = self.tables.read("versions").where(F.col("bucket").isin(buckets))
+        old = _latest(stored.join(copies.select("_id"), "_id", "left_semi")).select(
+            "_id", F.col("updatedAt").alias("before"), F.struct(*_SPENT).alias("replaced"))
+        added = write("versions", batch.join(old, "_id", "left").where("before is null or updatedAt > before"))
+        now = added.select(*_SPENT, F.lit(1).alias("sign"))
+        gone = added.where("replaced is not null").select("replaced.*", F.lit(-1).alias("sign"))
+        changed = now.unionByName(gone).select(
+            "type", object_id_key("societyId").alias("key"), "createdAt", F.col("sign").cast("long").alias("bills"),
+            (F.coalesce("price.amount", F.lit(0)) * F.col("sign")).alias("amount")).where("key is not null and createdAt is not null")
+        spend = changed.where((F.col("type") == SUMMARY_BILL_TYPE) & (F.col("createdAt") > F.lit(SPEND_CUTOFF)))
+        write("months", _sum(spend.select("key", utc_month("createdAt").alias("yearMonth"), "amount", "bills")))
+        write("days", _sum(changed.select(F.col("key").alias("societyId"), utc_date("createdAt").alias("day"),
+                                          F.coalesce("type", F.lit("(null)")).alias("t"), "amount", "bills")))
+
+    def compact(self) -> int:
+        """Merge the files of small batches; returns how many batches were merged."""
+        return self.tables.compact({
+            "versions": lambda df: _latest(df).withColumn("replaced", F.lit(None).cast(VERSIONS["replaced"].dataType)),
+            "months": _sum, "days": _sum})
 
     def monthly_spend(self, societies: DataFrame) -> DataFrame:
         """The monthly spend table of the current state."""
-        cells = self.tables.read("cells").where(F.col("bills") > 0) \
-            .select("key", "yearMonth", F.col("total").alias("totalAmount"))
-        return spend_rows(label_accounts(cells, societies))
+        months = _sum(self.tables.read("months")).where("bills > 0").select("key", "yearMonth", F.col("amount").alias("totalAmount"))
+        return spend_rows(label_accounts(months, societies))
+
+    def daily_spend(self) -> DataFrame:
+        """Spend per account and day of the current state, revisions included."""
+        return daily_layout(_sum(self.tables.read("days")).where("bills > 0").withColumnRenamed("bills", "n"))
 
     def current_versions(self) -> DataFrame:
-        return self.tables.read("versions").drop("bucket")
+        return _latest(self.tables.read("versions").drop("bucket"))
 
 
 def backfill_months(spark: SparkSession, table_path: str, recomputed: DataFrame,

@@ -33,6 +33,11 @@ def daily_spend(bills: DataFrame) -> DataFrame:
         F.coalesce("type", F.lit("(null)")).alias("t"), F.col("price.amount").alias("amount"))
     per_type = valid.groupBy("societyId", "day", "t").agg(
         F.count(F.lit(1)).alias("n"), F.sum("amount").alias("amount"))
+    return daily_layout(per_type)
+
+
+def daily_layout(per_type: DataFrame) -> DataFrame:
+    """One row per account and day from one per type (``t``, ``n``, ``amount``)."""
     return per_type.groupBy("societyId", "day").agg(
         F.sum("n").alias("bills"),
         F.coalesce(F.sum("amount"), _zero()).cast("decimal(18,2)").alias("amount"),

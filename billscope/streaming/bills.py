@@ -5,15 +5,14 @@ from __future__ import annotations
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.types import DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from billscope import schemas
 from billscope.functions import is_object_id, utc_date
-from billscope.plans.incremental import ID_PREFIX, IncrementalSpend, id_bucket
-from billscope.sinks.batches import BatchTables
+from billscope.plans.incremental import IncrementalSpend
+from billscope.sinks.appended import AppendedTables
 
 LATE = StructType([
-    StructField("bucket", StringType()),
     StructField("_id", schemas.BILLS["_id"].dataType),
     StructField("updatedAt", schemas.BILLS["updatedAt"].dataType),
     StructField("societyId", schemas.BILLS["societyId"].dataType),
@@ -31,31 +30,25 @@ def bill_stream(spark: SparkSession, landing: str, max_files_per_trigger: int =
 
 
 class LateVersions:
-    """Per bill version (_id, updatedAt), its earliest landing time, kept in
-    buckets of the id's leading (creation-time) digits; late versions are
-    selected on read."""
+    """Per bill version (_id, updatedAt), its earliest landing time.  Batches add the
+    versions they bring; late ones are selected on read."""
 
-    def __init__(self, spark: SparkSession, root: str, prefix: int = ID_PREFIX):
-        self.prefix = prefix
-        self.tables = BatchTables(spark, root, {"versions": (LATE, "bucket")})
+    def __init__(self, spark: SparkSession, root: str):
+        self.tables = AppendedTables(spark, root, {"versions": (LATE, None)})
+
+    @staticmethod
+    def _first(copies: DataFrame) -> DataFrame:
+        return copies.groupBy("_id", "updatedAt").agg(
+            F.min("landedAt").alias("landedAt"), F.first("societyId").alias("societyId"), F.first("createdAt").alias("createdAt"))
 
     def apply(self, batch_id: str, copies: DataFrame) -> bool:
-        return self.tables.apply(batch_id, lambda: self._merge(copies))
-
-    def _merge(self, copies: DataFrame) -> dict[str, DataFrame]:
-        names = LATE.fieldNames()
-        batch = copies.groupBy("_id", "updatedAt").agg(
-            F.min("landedAt").alias("landedAt"),
-            F.first("societyId").alias("societyId"), F.first("createdAt").alias("createdAt"),
-        ).withColumn("bucket", id_bucket(self.prefix)).select(*names)
-        stored = self.tables.read("versions", self.tables.touched(batch, "bucket"))
-        merged = stored.unionByName(batch).groupBy("bucket", "_id", "updatedAt").agg(
-            F.min("landedAt").alias("landedAt"),
-            F.first("societyId").alias("societyId"), F.first("createdAt").alias("createdAt"))
-        return {"versions": merged.select(*names)}
+        return self.tables.apply(batch_id, lambda write: write("versions", self._first(copies)))
+
+    def compact(self) -> int:
+        return self.tables.compact({"versions": self._first})
 
     def late(self, lateness: timedelta = DEFAULT_LATENESS) -> DataFrame:
-        v = self.tables.read("versions")
+        v = self._first(self.tables.read("versions"))
         delay = (F.unix_micros("landedAt") - F.unix_micros("createdAt")) / F.lit(3.6e9)
         society = F.when(is_object_id("societyId"), F.lower("societyId")).otherwise(F.col("societyId"))
         return v.where(F.col("createdAt").isNotNull()
@@ -65,16 +58,20 @@ class LateVersions:
 
 
 def run_bill_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-                    max_files_per_trigger: int = 1) -> tuple[IncrementalSpend, LateVersions]:
+                    max_files_per_trigger: int = 1, compact_every: int = 16) -> tuple[IncrementalSpend, LateVersions]:
     """Consume every file available in ``landing`` and stop.  Each
     micro-batch updates the bill versions, monthly spend cells and late
-    versions exactly once; rerunning on the same checkpoint resumes."""
+    versions exactly once; rerunning on the same checkpoint resumes.  Every
+    ``compact_every`` micro-batches, the small files they left are merged."""
     spend = IncrementalSpend(spark, f"{state_root}/spend")
     late = LateVersions(spark, f"{state_root}/late")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         spend.apply(str(batch_id), batch)
         late.apply(str(batch_id), batch)
+        if batch_id % compact_every == compact_every - 1:
+            spend.compact()
+            late.compact()
 
     query = (bill_stream(spark, landing, max_files_per_trigger).writeStream
              .foreachBatch(apply).option("checkpointLocation", checkpoint)

@@ -1,14 +1,17 @@
 """Streams over small landing folders: each ends equal to its batch answer after
 a restart, and closed days leave out bills that come too late."""
 
+import os
 from datetime import date, datetime, timedelta, timezone
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from billscope import schemas
 from billscope.operators.versions import latest_versions
-from billscope.plans import bills, crm
+from billscope.plans import bills, crm, quality
+from billscope.plans.incremental import IncrementalSpend
 from billscope.sources import read_bills, read_crm_responses, read_societies
 from billscope.streaming.bills import run_bill_stream, run_daily_spend_stream
 from billscope.streaming.crm import run_crm_stream
@@ -56,3 +59,53 @@ def test_daily_stream_drops_bills_of_closed_days(spark, scratch):
         run_daily_spend_stream(spark, f"{scratch}/landing", f"{scratch}/days", f"{scratch}/progress")
     got = {(r.societyId, r.day, r.bills, r.amount) for r in spark.read.parquet(f"{scratch}/days").collect()}
     assert got == {(account, date(2025, 1, 1), 2, Decimal(30)), (account, date(2025, 1, 10), 1, Decimal(5))}
+
+
+def test_spend_state_takes_late_bills_and_compacts(spark, scratch):
+    landed, societies = read_bills(spark, ODD), read_societies(spark, ODD)
+    state = IncrementalSpend(spark, scratch)
+    cuts = [F.pmod(F.hash("_id", "updatedAt"), F.lit(3)) == k for k in range(3)]  # revisions come in any order
+    for k, cut in enumerate(cuts):
+        state.apply(str(k), landed.where(cut))
+    late = landed.limit(1).withColumns({"updatedAt": F.lit(datetime(2027, 1, 1)), "type": F.lit("resume")})
+    before = {f for _, _, files in os.walk(scratch) for f in files if f.endswith(".parquet")}
+    state.apply("late", late)
+    new = {f for _, _, files in os.walk(scratch) for f in files if f.endswith(".parquet")} - before
+    assert len(new) <= 3
+    everything = landed.unionByName(late)
+    expected = [spark_rows(t) for t in (bills.monthly_spend(everything, societies), quality.daily_spend(everything),
+                                        latest_versions(everything, "_id", "updatedAt"))]
+
+    def found():
+        return [spark_rows(t) for t in (state.monthly_spend(societies), state.daily_spend(), state.current_versions())]
+
+    assert found() == expected
+    merged = state.compact()
+    assert merged >= 2 and len(state.tables.replaced()) == merged and found() == expected
+    assert not state.apply("late", late)
+
+
+def test_a_stopped_batch_leaves_no_trace(spark, scratch):
+    # The fault is made up for this test: the batch ends after its first table.
+    landed, societies = read_bills(spark, ODD), read_societies(spark, ODD)
+    state = IncrementalSpend(spark, scratch)
+    early = landed.where("landedAt < '2025-06-01'")
+    state.apply("a", early)
+    add = state.tables._add
+
+    def stopped(entry, fill, high_water, replaces):
+        def once(write):
+            def first_only(name, df):
+                if name == "months":
+                    raise RuntimeError("stopped")
+                return write(name, df)
+            fill(first_only)
+        add(entry, once, high_water, replaces)
+
+    state.tables._add = stopped
+    with pytest.raises(RuntimeError):
+        state.apply("b", landed)
+    assert spark_rows(state.monthly_spend(societies)) == spark_rows(bills.monthly_spend(early, societies))
+    state.tables._add = add
+    assert state.apply("b", landed)
+    assert spark_rows(state.monthly_spend(societies)) == spark_rows(bills.monthly_spend(landed, societies))
