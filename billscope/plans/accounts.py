@@ -81,10 +81,18 @@ def inactive_entities(billings: DataFrame, societies: DataFrame,
     return ent.join(acc, "key", "inner").select("_id", "name", "raison", "address", "status")
 
 
+def account_item_rows(societies: DataFrame, items: DataFrame) -> DataFrame:
+    """One row per account and catalogue item (``item_id``, null without items) whose
+    ``society._id`` equals the account's second id; a null id matches items with no
+    account reference.  However many items an account has, none of its rows grows."""
+    acc = societies.select(F.col("_id").alias("societyId"), "id")
+    own = items.select(F.col("society._id").alias("ref"), F.col("_id").alias("item_id"))
+    return acc.join(own, acc["id"].eqNullSafe(own["ref"]), "left").select("societyId", "id", "item_id")
+
+
 def account_items(societies: DataFrame, items: DataFrame) -> DataFrame:
-    """Each account with the sorted ids of the catalogue items whose
-    ``society._id`` equals its second id; a null id matches items with no
-    account reference.
+    """Each account with the sorted ids of its catalogue items; for accounts with very
+    many, :func:`account_item_rows` gives the same as rows.
 
     Items are grouped per referenced id before the join, so the join is one
     row per id on each side whatever the number of items."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from billscope.functions.fiscal import (
     FISCAL_MONTH_NAMES, FISCAL_START_MONTH, FISCAL_YEAR_RANGES,
-    calendar_month_of_position, fiscal_position, fiscal_year_label,
+    fiscal_position, fiscal_year_label, month_name_to_number,
 )
 from billscope.operators.runs import by_account, zero_sum_run_flag
 
@@ -55,7 +55,7 @@ def consumption_report(spend: DataFrame, with_pair_flag: bool = False,
         F.struct(F.lit(None).cast("string").alias("yearMonth"),
                  F.lit(None).cast("decimal(18,2)").alias("totalAmount"),
                  F.lit(p).alias("pos"),
-                 F.lit(calendar_month_of_position(p, start)).alias("cal")) for p in range(1, 13)]),
+                 month_name_to_number(F.lit(name), start, names).alias("cal")) for p, name in enumerate(names, 1)]),
         lambda x: F.col("mask").bitwiseAND(_bit(x["cal"])) == 0)
     placeholders = F.transform(missing, lambda x: F.struct(
         x["yearMonth"].alias("yearMonth"), x["totalAmount"].alias("totalAmount"), x["pos"].alias("pos")))

@@ -32,11 +32,20 @@ def merged_report(consumption: DataFrame, base: DataFrame, portfolio: DataFrame)
     return out.select(*ordered, *b_cols, *p_cols)
 
 
+def first_of_each_name(df: DataFrame) -> DataFrame:
+    """``df`` with the first of its columns that share a name."""
+    if len(set(df.columns)) == len(df.columns):
+        return df
+    by_place = df.toDF(*(f"c{i}" for i in range(len(df.columns))))
+    return by_place.select(*(F.col(f"c{df.columns.index(name)}").alias(name) for name in dict.fromkeys(df.columns)))
+
+
 def publishable_table(df: DataFrame, numeric: tuple[str, ...] = NUMERIC_SHEET_COLUMNS) -> DataFrame:
     """Flat all-text table for a spreadsheet: columns ending in ``_x`` or
     ``_y`` are dropped; ``numeric`` columns become doubles (null when not a
-    plain number); every other column becomes text with '' for null."""
-    out = []
+    plain number); every other column becomes text with '' for null.  Of columns
+    that share a name, the first is published."""
+    df, out = first_of_each_name(df), []
     for field in df.schema.fields:
         name = field.name
         if name.endswith("_x") or name.endswith("_y"):

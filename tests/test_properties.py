@@ -80,3 +80,16 @@ def test_publishable_table_drops_suffixed_names(spark):
     types = dict(pub.dtypes)
     assert {c for c, t in types.items() if t == "double"} == {"sub_price", "fy_2022_2023", "fy_2023_2024", "fy_2024_2025"}
     assert Counter(types.values())["string"] == len(types) - 4
+
+
+def test_of_equal_column_names_the_first_is_published(spark):
+    df = spark.createDataFrame([(1, "a", 2, "b")], "x int, n string, x2 int, n2 string").toDF("x", "n", "x", "n")
+    assert merged.publishable_table(df, numeric=()).collect() == [("1", "a")]
+
+
+def test_item_rows_equal_item_lists(spark):
+    from billscope.plans.accounts import account_item_rows
+    from billscope.sources import read_societies, read_society_items
+    rows = account_item_rows(read_societies(spark, ODD), read_society_items(spark, ODD)).groupBy("societyId", "id").agg(
+        F.sort_array(F.collect_list("item_id")).alias("item_ids"), F.count("item_id").alias("item_count"))
+    assert sorted(rows.collect()) == sorted(queries.account_items(spark, ODD).collect())
