@@ -15,12 +15,15 @@ private character (JOIN), which keeps all positions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, functions as F
 
 from billscope.sinks.tables import store_table
 
 KINDS = ("email", "ip", "card", "phone", "term")
 JOIN = "\ue000"
+SPANS = "array<struct<kind:int,start:int,end:int,value:string>>"
 _TERM = r"\p{L}{3,}"
 #: A start inside a run can't match if the run's start didn't; not trying keeps long runs cheap.
 _FRESH = r"(?:\G|(?<![{0}]))"
@@ -28,12 +31,23 @@ _LOCAL = rf"A-Za-z0-9._%+\-{JOIN}"
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
+def in_pieces(items: Column) -> Column:
+    """``items`` cut into about as many arrays as each has items.  Built-in arrays are
+    copied whenever one grows, so long lists are put together from short ones."""
+    return _once(F.ceil(F.sqrt(F.size(items) + 1)).cast("int"), lambda size: F.transform(
+        F.sequence(F.lit(0), size - 1), lambda i: F.slice(items, i * size + 1, size)))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, pattern: Column | str, kind: str) -> Column:
     """Leftmost matches that don't overlap: structs of ``kind`` number,
     ``start``, ``end`` (code points, exclusive) and ``value``, in order."""
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     values, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    empty = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
     number = F.lit(KINDS.index(kind))
 
     def add(found: Column, pair: Column) -> Column:
@@ -42,8 +56,13 @@ def spans(text: Column, pattern: Column | str, kind: str) -> Column:
         return F.struct(end.alias("at"), F.array_append(found["all"], F.struct(
             number.alias("kind"), start.alias("start"), end.alias("end"), pair["value"].alias("value"))).alias("all"))
 
+    def add_piece(found: Column, piece: Column) -> Column:
+        own = F.aggregate(piece, F.struct(found["at"].alias("at"), F.array().cast(SPANS).alias("all")), add)
+        return _once(own, lambda o: F.struct(o["at"].alias("at"), F.array_append(found["all"], o["all"]).alias("all")))
+
     pairs = F.zip_with(F.slice(gaps, 1, F.size(values)), values, lambda g, v: F.struct(g.alias("gap"), v.alias("value")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), empty.alias("all")), add, lambda found: found["all"])
+    none = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("all"))
+    return _once(pairs, lambda p: F.aggregate(in_pieces(p), none, add_piece, lambda found: F.flatten(found["all"])))
 
 
 def _luhn(digits: Column) -> Column:
@@ -60,7 +79,7 @@ def _digits(value: Column) -> Column:
 def base_spans(text: Column) -> Column:
     """All spans of the four fixed kinds, by kind, then start."""
     own = F.translate(text, JOIN, "\ue001")
-    none = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
+    none = F.array().cast(SPANS)
     dotted = F.regexp_replace(own, r"(?<=[A-Za-z0-9\-])\.(?=[A-Za-z0-9\-])", JOIN)
     joined = F.regexp_replace(own, r"(?<=[0-9])[ \-](?=[0-9])", JOIN)
     email = spans(dotted, _FRESH.format(_LOCAL) + rf"[{_LOCAL}]++@[A-Za-z0-9\-]+{JOIN}[A-Za-z0-9\-{JOIN}]+", "email")
@@ -84,16 +103,18 @@ def disclosing_terms(documents: DataFrame, found: DataFrame, threshold: float =
     occur with the entity in ``least_texts`` different texts, so that copies
     are no evidence.  How many documents hold a term is counted over all.
     """
-    held = found.where("size(base) > 0").select(F.xxhash64("text").alias("copy"), "text", F.explode(
-        F.array_distinct(F.transform("base", lambda s: F.concat(s["kind"].cast("string"), F.lit(":"), s["value"])))).alias("entity"))
-    shared = held.groupBy("entity", "copy").agg(F.count(F.lit(1)).alias("documents")) \
-        .groupBy("entity").agg(F.sum("documents").alias("entity_documents"), F.count(F.lit(1)).alias("texts")) \
+    copies = found.where("size(base) > 0").withColumn("copy", F.xxhash64("text"))
+    entity = F.explode(F.array_distinct(F.transform("base", lambda s: F.concat(s["kind"].cast("string"), F.lit(":"), s["value"]))))
+    held = copies.select("copy", entity.alias("entity")).groupBy("entity", "copy").agg(F.count(F.lit(1)).alias("n"))
+    shared = held.groupBy("entity").agg(F.sum("n").alias("entity_documents"), F.count(F.lit(1)).alias("texts")) \
         .where(F.col("texts") >= least_texts).drop("texts")
+    held = store_table(held.join(shared, "entity"), "shared")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_TERM), F.lit(0)))
-    near = held.join(shared, "entity").select("copy", "entity", "entity_documents", F.explode(words).alias("term"))
-    together = near.groupBy("entity", "term", "copy").agg(F.count(F.lit(1)).alias("n"), F.max("entity_documents").alias("entity_documents")) \
-        .groupBy("entity", "term").agg(F.sum("n").alias("both"), F.count(F.lit(1)).alias("texts"),
-                                       F.max("entity_documents").alias("entity_documents")).where(F.col("texts") >= least_texts)
+    # Only texts with a shared entity are cut into words, each once.
+    near = copies.join(held.select("copy").distinct(), "copy", "left_semi").select("copy", F.explode(words).alias("term")).distinct()
+    together = held.join(near, "copy").groupBy("entity", "term").agg(
+        F.sum("n").alias("both"), F.count(F.lit(1)).alias("texts"), F.max("entity_documents").alias("entity_documents")) \
+        .where(F.col("texts") >= least_texts)
     together = store_table(together, "pairs")
     # Counted before the join, so that tasks send one row per word, not one per document.
     everywhere = documents.select(F.explode(words).alias("term")).groupBy("term").agg(F.count(F.lit(1)).alias("documents"))
@@ -115,7 +136,7 @@ def find_private_data(documents: DataFrame) -> DataFrame:
     held = store_table(based.where("size(base) > 0"), "entities")
     terms = disclosing_terms(own, held)
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
-    none = F.array().cast("array<struct<kind:int,start:int,end:int,value:string>>")
+    none = F.array().cast(SPANS)
     base = F.coalesce("base", none)
     return own.join(held.select("doc_id", "base"), "doc_id", "left").join(terms, "doc_id", "left").withColumns({
         "base": base, "found": F.concat(base, F.when(F.col("terms").isNotNull(), spans(F.col("text"), pattern, "term")).otherwise(none))}) \
@@ -134,7 +155,8 @@ def private_data_report(documents: DataFrame) -> DataFrame:
     list, and ``spans``, the list with disclosing terms.  Null texts count as
     empty."""
     found = find_private_data(documents.select("doc_id", "text"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
+    kinds = F.transform("base", lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *counts, F.sha2(span_list(F.col("base")), 256).alias("base_sha256"),
                         span_list(F.col("found")).alias("spans"))
 
@@ -145,14 +167,22 @@ def sanitise(documents: DataFrame) -> DataFrame:
     first one stands for all.  Texts without any, and null texts, stay as they
     are."""
     text, labels = F.col("text"), F.array(*[F.lit(f"<{k}>" if k != "term" else "") for k in KINDS])
-    ordered = F.array_sort(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-
-    def put(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(fresh, F.concat(
-            done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), labels[s["kind"]])).otherwise(done["out"]).alias("out"))
-
-    masked = F.aggregate(ordered, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), put,
-                         lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text))))
+    ordered = F.sort_array(F.transform("found", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
+
+    def put(part: Column, first: Column) -> Callable[[Column, Column], Column]:
+        """Adds the text before a span, taken from the part of the text that starts
+        at ``first``, and the span's label."""
+        return lambda done, s: F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.when(s["start"] >= done["at"], F.concat(
+            done["out"], F.substring(part, done["at"] - first + 1, s["start"] - done["at"]), labels[s["kind"]])).otherwise(done["out"]).alias("out"))
+
+    def put_piece(done: Column, piece: Column) -> Column:
+        stop = F.greatest(done["at"], F.array_max(F.transform(piece, lambda s: s["end"])))
+        return _once(F.struct(stop.alias("at"), F.substring(text, done["at"] + 1, stop - done["at"]).alias("part")), lambda p: F.struct(
+            p["at"].alias("at"), F.array_append(done["out"], F.aggregate(piece, F.struct(done["at"].alias("at"), F.lit("").alias("out")), put(
+                p["part"], done["at"]), lambda o: o["out"])).alias("out")))
+
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    masked = _once(ordered, lambda o: F.aggregate(in_pieces(o), nothing, put_piece, lambda done: F.concat(
+        F.array_join(done["out"], ""), F.substring(text, done["at"] + 1, F.length(text)))))
     hits = find_private_data(documents.select("doc_id", "text")).where("size(found) > 0").select("doc_id", masked.alias("masked"))
     return documents.join(hits, "doc_id", "left").withColumn("text", F.coalesce("masked", "text")).select(*documents.columns)

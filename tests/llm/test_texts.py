@@ -176,6 +176,31 @@ def test_private_data_by_form(spark):
     assert masked[8] == "nothing here"
 
 
+def test_private_data_matches_plain_expressions(spark):
+    """Against the kinds' definitions, matched one after another by another engine."""
+    def luhn(digits):
+        twice = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d // 10 + d % 10 for d in twice) % 10 == 0
+
+    def digits(value):
+        return re.sub("[^0-9]", "", value)
+
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", lambda v: True),
+             ("ip", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+", lambda v: all(int(x) <= 255 for x in v.split("."))),
+             ("card", r"[0-9](?:[ -]?[0-9])+", lambda v: 13 <= len(digits(v)) <= 19 and luhn(digits(v))),
+             ("phone", r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 9 <= len(digits(v)) <= 15)]
+    # Addresses and numbers made up for this test.
+    pieces = ["a.b@x-y.org", "é", "10.0.0.1", "999.1.1.1", "4111 1111-1111 1111", "4111111111111112", "+1 (555) 010-9999", "@", ".", " ", "\n", "7", "-", "c@d"]
+    rng = random.Random(2)
+    texts = ["".join(rng.choices(pieces, k=rng.choice((3, 12, 400)))) for _ in range(200)] + ["x@y.z, " * 6000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    for row in private_data_report(docs).collect():
+        own = [[(k, m.start(), m.end()) for m in re.finditer(pattern, texts[row.doc_id]) if good(m[0])] for k, pattern, good in kinds]
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == list(map(len, own))
+        listed = ",".join(f"{k}:{a}:{b}" for spans in own for k, a, b in spans)
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+
+
 def test_words_that_reveal_an_address_are_found(spark):
     # People and addresses made up for this test.
     rows = [(i, f"note {i} the swordfish club writes from box@club.example today") for i in range(4)]
