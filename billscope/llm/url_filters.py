@@ -19,6 +19,14 @@ from billscope.sinks.tables import store_table
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)\bhref\s*=\s*["']?\s*[a-z][a-z0-9+.-]*://([^/?#"'\s>]+)"""
 
+#: Domains whose names below belong to different owners: second levels of country
+#: domains, and services that host anybody's pages.
+SHARED_DOMAINS = (
+    r"(ac|co|com|edu|go|gob|gouv|gov|ltd|me|mil|ne|net|nom|or|org|plc|sch)\.[a-z]{2}",
+    r"(appspot|blogspot|herokuapp|neocities|tumblr|weebly|wixsite|wordpress)\.(com|org)",
+    r"(github|gitlab)\.io", r"(azurewebsites|cloudfront)\.net", r"(netlify|vercel|web)\.app", r"pages\.dev",
+)
+
 
 def url_host(url: Column | str) -> Column:
     """After the first ``://`` up to ``/``, ``?``, ``#`` or the end, A-Z
@@ -45,7 +53,7 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 def domain_links(hosts: DataFrame) -> DataFrame:
     """``source`` and ``target`` from every ``host`` to the domain above it, from
     there to the next, and so on up to the last two labels.  Numeric addresses
-    have no domain."""
+    have no domain, and SHARED_DOMAINS link nobody."""
     labels = F.split("host", r"\.")
 
     def name(first: Column) -> Column:
@@ -54,7 +62,8 @@ def domain_links(hosts: DataFrame) -> DataFrame:
     steps = F.transform(F.sequence(F.lit(1), F.greatest(F.size(labels) - 2, F.lit(1))),
                         lambda i: F.struct(name(i).alias("source"), name(i + 1).alias("target")))
     return hosts.where(~F.col("host").rlike(r"(^|\.)[0-9]+(:[0-9]*)?$")).select(F.inline(steps)) \
-        .where(F.col("source").rlike(r"^[^.]") & F.col("target").rlike(r"^[^.]+\.[^.]")).distinct()
+        .where(F.col("source").rlike(r"^[^.]") & F.col("target").rlike(r"^[^.]+\.[^.]")) \
+        .where(~F.col("target").rlike(rf"^({'|'.join(SHARED_DOMAINS)})(:[0-9]*)?$")).distinct()
 
 
 def host_links(pages: DataFrame) -> DataFrame:
