@@ -119,6 +119,20 @@ def publish_workbooks(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_O
                    billing_entities(spark, root), inactive_entities(spark, root))
 
 
+def manager_workbooks(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Publish to every CRM manager the tables of their own accounts, into a fresh
+    output folder; rows and accounts per manager and table."""
+    from billscope.plans import publish
+    from billscope.sinks.tables import fresh_folder
+
+    tables = publish.workbook_tables(
+        merged_report(spark, root), negotiated_rates(spark, root), inactivity_alerts(spark, root, as_of),
+        billing_entities(spark, root), inactive_entities(spark, root))[publish.MAIN]
+    managers = publish.account_managers(read_societies(spark, root), crm_portfolio(spark, root))
+    return publish.publish_manager_workbooks(
+        spark, fresh_folder(spark, "managers"), {name: tables[name] for name in publish.ACCOUNT_TABLES}, managers)
+
+
 def nightly_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The whole scheduled run into a fresh output folder; one row per step."""
     from billscope.plans.nightly import NightlyRun
@@ -149,6 +163,18 @@ def incremental_monthly_spend(spark: SparkSession, root: str, t0: datetime = DEF
     return state.monthly_spend(read_societies(spark, root))
 
 
+def report_refresh(spark: SparkSession, root: str, t0: datetime = DEFAULT_RESTATEMENT_CUT,
+                   t1: datetime = datetime(2026, 6, 15, tzinfo=timezone.utc)) -> DataFrame:
+    """Reports published from what was landed up to ``t0``, refreshed to ``t1``: what
+    changed in each."""
+    from billscope.plans.refresh import ReportRefresh
+    from billscope.sinks.tables import fresh_folder
+
+    reports = ReportRefresh(spark, fresh_folder(spark, "reports"))
+    reports.refresh(root, t0)
+    return reports.refresh(root, t1)
+
+
 def backfill_spend_months(spark: SparkSession, root: str, first: str = "2025-01",
                           last: str = "2025-12", t0: datetime = DEFAULT_T0) -> DataFrame:
     """A monthly spend table stored from bills landed up to ``t0``, with the
