@@ -20,14 +20,18 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, functions as F
 
 from billscope.llm.words import distinct, mix, split_words
 
 #: Words of a text end with this token.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Documents of a block, about.
-BLOCK_DOCUMENTS = 4_000
+#: Bytes of text in a block, about.
+BLOCK_BYTES = 12 << 20
+#: Bits of an n-gram's hash.  Among 10^13 distinct n-grams, one in 7,000 unseen ones
+#: is taken for a seen one.
+HASH_BITS = 56
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -40,6 +44,22 @@ def unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().reshape(-1).view(kind)
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    return zstandard.compress(pack(values), 1)
+
+
+def unsqueeze(data: bytes, kind: type) -> np.ndarray:
+    return unpack(zstandard.decompress(data), kind)
+
+
+def squeeze_sorted(values: np.ndarray) -> bytes:
+    return squeeze(np.diff(values, prepend=np.uint64(0)))
+
+
+def unsqueeze_sorted(data: bytes) -> np.ndarray:
+    return np.cumsum(unsqueeze(data, np.uint64))
+
+
 def ngrams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """Text of every token and, for 1 to ``order`` tokens, the hash of the
     n-gram that ends there; 0 where the text has too few tokens before.  Hashes
@@ -48,12 +68,13 @@ def ngrams(texts: list[str | None], order: int) -> tuple[np.ndarray, list[np.nda
     ends = np.searchsorted(words.row, np.arange(len(texts)), "right")
     token = np.insert(words.hash, ends, END)
     row = np.insert(words.row, ends, np.arange(len(texts)))
-    grams, one = [token | np.uint64(1)], np.uint64(1)
+    one, spare = np.uint64(1), np.uint64(64 - HASH_BITS)
+    grams = [token >> spare | one]
     for n in range(2, order + 1):
         longer = np.zeros_like(token)
         same = row[n - 1:] == row[:len(row) - n + 1]
         before = grams[-1][:-1][n - 2:]
-        longer[n - 1:][same] = mix(before[same] * np.uint64(0x9E3779B97F4A7C15) + token[n - 1:][same]) & ~one
+        longer[n - 1:][same] = mix(before[same] * np.uint64(0x9E3779B97F4A7C15) + token[n - 1:][same]) >> spare & ~one
         grams.append(longer)
     return row, grams
 
@@ -67,7 +88,10 @@ class BackoffAutomaton:
         self.mass = tokens + 0.5 * (vocabulary + 1)
 
     def count(self, grams: np.ndarray) -> np.ndarray:
-        return np.where(grams == 0, 0, self.counts[np.searchsorted(self.known, grams).clip(max=len(self.known) - 1)])
+        order, found = np.argsort(grams), np.empty(len(grams), self.counts.dtype)
+        # Looked up in order, which is many times faster.
+        found[order] = self.counts[np.searchsorted(self.known, grams[order]).clip(max=len(self.known) - 1)]
+        return np.where(grams == 0, 0, found)
 
     def read(self, grams: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Training count, base and model log10 probability of every token.
@@ -95,10 +119,11 @@ def language_model_scores(documents: DataFrame, order: int = 2, strength: float
     ``score``: log10 probability by single tokens and by the model.  A null or
     empty text is just its end.  An empty table gives an empty result.
     """
-    blocks = 1 + documents.count() // BLOCK_DOCUMENTS
+    size = documents.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
+    blocks = 1 + size // BLOCK_BYTES
     own = documents.select("doc_id", "text", (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out"),
                            F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    share = np.uint64((1 << 63) // blocks + 1)
+    share = np.uint64((1 << HASH_BITS) // blocks + 1)
 
     def ask(block: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id")
@@ -110,26 +135,33 @@ def language_model_scores(documents: DataFrame, order: int = 2, strength: float
         for g in grams:
             found, times = np.unique(g[learnt & (g > 0)], return_counts=True)
             counts[np.searchsorted(asked, found)] += times.astype(np.int32)
-        to = ((asked >> np.uint64(1)) // share).astype(np.int64)
+        to = (asked // share).astype(np.int64)
         cuts = np.flatnonzero(np.diff(to, prepend=-1, append=-1)) if len(to) else np.zeros(1, int)
-        return pd.DataFrame([(block["block"].iloc[0], to[a], pack(asked[a:b]), pack(counts[a:b]))
+        return pd.DataFrame([(block["block"].iloc[0], to[a], squeeze_sorted(asked[a:b]), squeeze(counts[a:b]))
                              for a, b in zip(cuts[:-1], cuts[1:])], columns=["block", "part", "asked", "counts"])
 
     def answer(part: pd.DataFrame) -> pd.DataFrame:
-        asked = [unpack(x, np.uint64) for x in part["asked"]]
-        known, at = np.unique(np.concatenate(asked), return_inverse=True)
-        totals = np.bincount(at, np.concatenate([unpack(x, np.int32) for x in part["counts"]])).astype(np.int64)
-        single = totals[(known & np.uint64(1)) == 1]
-        cuts = np.cumsum([0, *map(len, asked)])
-        out = part[["block", "part"]].assign(totals=[pack(totals[at[a:b]]) for a, b in zip(cuts[:-1], cuts[1:])])
-        first = np.arange(len(out)) == 0
-        return out.assign(tokens=first * single.sum(), vocabulary=first * (single > 0).sum())
+        asked = [unsqueeze_sorted(x) for x in part["asked"]]
+        known = distinct(np.concatenate(asked))
+        places, totals = [np.searchsorted(known, x) for x in asked], np.zeros(len(known), np.int64)
+        for at, counts in zip(places, part["counts"]):
+            totals[at] += unsqueeze(counts, np.int32)
+        return part[["block", "part"]].assign(totals=[squeeze(totals[at]) for at in places])
+
+    def census(part: pd.DataFrame) -> pd.DataFrame:
+        seen, tokens = [], 0
+        for asked, counts in zip(part["asked"], part["counts"]):
+            asked, counts = unsqueeze_sorted(asked), unsqueeze(counts, np.int32)
+            single = (counts > 0) & ((asked & np.uint64(1)) == 1)
+            seen.append(asked[single])
+            tokens += int(counts[single].sum(dtype=np.int64))
+        return pd.DataFrame({"tokens": [tokens], "vocabulary": [len(distinct(np.concatenate(seen)))]})
 
     def score(block: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         block = block.sort_values("doc_id")
         row, grams = ngrams(block["text"].tolist(), order)
         asked = distinct(np.concatenate(grams))
-        totals = np.concatenate([unpack(x, np.int64) for x in answers.sort_values("part")["totals"]])
+        totals = np.concatenate([unsqueeze(x, np.int64) for x in answers.sort_values("part")["totals"]])
         tokens, vocabulary = int(answers["all_tokens"].iloc[0]), int(answers["all_vocabulary"].iloc[0])
         counts, base, full = BackoffAutomaton(asked[asked > 0], totals, tokens, vocabulary, strength).read(grams)
         n = len(block)
@@ -138,10 +170,10 @@ def language_model_scores(documents: DataFrame, order: int = 2, strength: float
             "n_known": np.bincount(row[counts > 0], minlength=n), "train_tokens": tokens,
             "base_score": np.bincount(row, base, n), "score": np.bincount(row, full, n)})
 
-    answers = own.groupBy("block").applyInPandas(ask, "block long, part long, asked binary, counts binary") \
-        .groupBy("part").applyInPandas(answer, "block long, part long, totals binary, tokens long, vocabulary long")
-    sums = answers.agg(F.sum("tokens").alias("all_tokens"), F.sum("vocabulary").alias("all_vocabulary"))
-    answers = answers.select("block", "part", "totals").crossJoin(F.broadcast(sums))  # one row
+    asks = own.groupBy("block").applyInPandas(ask, "block long, part long, asked binary, counts binary").groupBy("part")
+    sums = asks.applyInPandas(census, "tokens long, vocabulary long").agg(
+        F.sum("tokens").alias("all_tokens"), F.sum("vocabulary").alias("all_vocabulary"))
+    answers = asks.applyInPandas(answer, "block long, part long, totals binary").crossJoin(F.broadcast(sums))  # one row
     return own.groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                "base_score double, score double")
