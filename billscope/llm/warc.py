@@ -111,8 +111,8 @@ class _Member:
 
 
 def read_record(file, at: int) -> tuple[dict[str, str], bytes, int] | None:
-    """Header, payload and end of the record whose gzip member starts at byte
-    ``at``; None if none does."""
+    """Header (names in lower case), block and end of the record whose gzip member
+    starts at byte ``at``; None if none does."""
     member = _Member(file, at)
     try:
         size = 4096
@@ -128,8 +128,9 @@ def read_record(file, at: int) -> tuple[dict[str, str], bytes, int] | None:
     except zlib.error:
         return None
     head, _, rest = member.data.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode("utf-8", "replace").split("\r\n")[1:] if ": " in line)
-    return fields, rest[:int(fields.get("Content-Length", 0))], member.end
+    lines = (line.partition(":") for line in head.decode("utf-8", "replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    return fields, rest[:int(fields.get("content-length", 0))], member.end
 
 
 def read_range(file, start: int, end: int) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -148,17 +149,39 @@ def read_range(file, start: int, end: int) -> Iterator[tuple[dict[str, str], byt
         at = found[2] if found else at + hit + 1
 
 
+def page_of(reference: str | None) -> str | None:
+    """Page id in a record id that :func:`write_archives` gave; None for others."""
+    start = f"<{_RECORD_ID}"
+    return reference[len(start):-1] if reference and reference.startswith(start) else None
+
+
+def describe(head: dict[str, str], block: bytes) -> tuple:
+    """A row of :func:`read_archives` for a record with this header and block."""
+    kind = head.get("warc-type")
+    if head.get("content-type", "").lower().startswith("application/http"):
+        block = block.partition(b"\r\n\r\n")[2]
+    digest, size = head.get("warc-payload-digest"), head.get("x-payload-length")
+    if kind != "revisit":
+        digest, size = digest or payload_digest(block), size or str(len(block))
+    return (page_of(head.get("warc-record-id")), head.get("warc-target-uri"), kind, page_of(head.get("warc-refers-to")),
+            digest and digest.removeprefix("sha1:"), size, block, head.get("warc-record-id", "").strip("<>"))
+
+
 def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
-    """Records of the archives in ``archives`` (``path``, ``bytes``):
-    ``page_id``, ``url``, ``record_type``, ``refers_to``, ``payload_digest``,
-    ``payload_bytes`` of the full payload, and ``payload`` (empty for a
-    revisit)."""
+    """Records of the archives in ``archives`` (``path``, ``bytes``), which may come
+    from any writer that packs every record as a gzip member.
+
+    ``record_type`` is as written (``response``, ``revisit``, ``warcinfo`` ...) and
+    ``url`` null where a record has none.  ``payload`` is the record's block without its
+    HTTP header, and empty for a revisit; transfer codings stay.  ``payload_digest`` and
+    ``payload_bytes`` are those of the full payload, null for a revisit that doesn't
+    state them.  ``page_id`` and ``refers_to`` are known for records of
+    :func:`write_archives` only; ``record_id`` is there for all.  No archives give no rows.
+    """
     ranges = archives.withColumn("start", F.explode(F.sequence(
         F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(range_bytes).cast("long")))) \
         .select("path", "start", F.least(F.col("start") + range_bytes, "bytes").alias("end"))
-
-    def page(reference: str | None) -> str | None:
-        return reference[len(_RECORD_ID) + 1:-1] if reference else None
+    columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload", "record_id"]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -166,22 +189,19 @@ def read_archives(archives: DataFrame, range_bytes: int = 8 << 20) -> DataFrame:
                 system, name = open_folder(path)
                 rows: list[tuple] = []
                 with system.open_input_file(name) as file:
-                    for head, payload in read_range(file, start, end):
-                        rows.append((page(head["WARC-Record-ID"]), head["WARC-Target-URI"], head["WARC-Type"],
-                                     page(head.get("WARC-Refers-To")), head["WARC-Payload-Digest"].removeprefix("sha1:"),
-                                     int(head["X-Payload-Length"]), payload))
+                    for head, block in read_range(file, start, end):
+                        rows.append(describe(head, block))
                         if len(rows) == 500:
-                            yield pd.DataFrame(rows, columns=columns)
+                            yield pd.DataFrame(rows, columns=columns, dtype=object)
                             rows = []
                 if rows:
-                    yield pd.DataFrame(rows, columns=columns)
+                    yield pd.DataFrame(rows, columns=columns, dtype=object)
 
-    columns = ["page_id", "url", "record_type", "refers_to", "payload_digest", "payload_bytes", "payload"]
     # A number of partitions: ranges are tiny rows, which would else be put in one task.
     records = ranges.repartition(max(1, ranges.count()), "path", "start").mapInPandas(
         read, "page_id string, url string, record_type string, refers_to string, payload_digest string, "
-              "payload_bytes long, payload binary")
-    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to")})
+              "payload_bytes string, payload binary, record_id string")
+    return records.withColumns({c: F.col(c).cast("long") for c in ("page_id", "refers_to", "payload_bytes")})
 
 
 def archive_round_trip(spark: SparkSession, pages: DataFrame) -> DataFrame:
