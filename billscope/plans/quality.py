@@ -61,14 +61,13 @@ def bill_quality_counts(bills: DataFrame, societies: DataFrame) -> DataFrame:
         F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("bills"),
         F.sum("versions").alias("versions"), F.count_if(F.col("versions") >= 2).alias("revised_bills"))
     cur = current_bills(bills.select("_id", "type", "societyId", "createdAt", "updatedAt", "price"))
-    known = societies.select(F.col("_id").alias("k"), F.lit(True).alias("known"))
-    cur = cur.join(known, object_id_key("societyId") == F.col("k"), "left")
     sid, amount = F.col("societyId"), F.col("price.amount")
-    checks = cur.agg(
+    # Counted per account id first, so the join has one row for each.
+    per_account = cur.groupBy(object_id_key("societyId").alias("key")).agg(
         F.count_if(sid.isNull()).alias("null_societyId"),
         F.count_if(sid.isNotNull() & ~_valid_key()).alias("malformed_societyId"),
         F.count_if(_valid_key() & (sid != F.lower(sid))).alias("uppercase_societyId"),
-        F.count_if(_valid_key() & F.col("known").isNull()).alias("orphan_societyId"),
+        F.count_if(_valid_key()).alias("orphan_societyId"),
         F.count_if(F.col("createdAt").isNull()).alias("null_createdAt"),
         F.count_if(F.col("price").isNull()).alias("null_price"),
         F.count_if(F.col("price").isNotNull() & amount.isNull()).alias("null_amount"),
@@ -76,6 +75,10 @@ def bill_quality_counts(bills: DataFrame, societies: DataFrame) -> DataFrame:
         F.count_if(F.col("type").isNull()).alias("null_type"),
         F.count_if(amount < 0).alias("negative_amount"),
         F.count_if(amount == 0).alias("zero_amount"))
+    known = societies.select(F.col("_id").alias("key"), F.lit(True).alias("known"))
+    orphans = F.when(F.col("known").isNull(), F.col("orphan_societyId"))
+    checks = per_account.join(known, "key", "left").withColumn("orphan_societyId", orphans).agg(
+        *(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in per_account.columns[1:]))
     landed = landed.withColumn("repeated_copies", F.col("rows") - F.col("versions"))
     order = ["rows", "bills", "versions", "repeated_copies", "revised_bills"]
 

@@ -44,11 +44,11 @@ class ReportRefresh:
         self.spend = IncrementalSpend(spark, f"{self.root}/spend")
 
     def _log(self) -> DataFrame:
-        return self.spark.read.schema(f"at string, folder string, {REPORT}").json(f"{self.root}/_refreshes")
+        return self.spark.read.schema(f"at string, folder string, {REPORT}").json(f"{self.root}/refreshes")
 
     def last(self) -> Row | None:
         """Time (``at``, as text that sorts) and ``folder`` of the current tables."""
-        if not path_exists(self.spark, f"{self.root}/_refreshes"):
+        if not path_exists(self.spark, f"{self.root}/refreshes"):
             return None
         return self._log().orderBy(F.desc("at")).select("at", "folder").first()
 
@@ -118,4 +118,4 @@ class ReportRefresh:
                 F.coalesce(F.sum(F.greatest(-copies, F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(copies, F.lit(0))), F.lit(0))).first()
             rows.append((stamp, folder, name, after + removed - added, after, removed, added))
         spark.createDataFrame(rows, f"at string, folder string, {REPORT}").coalesce(1) \
-            .write.mode("overwrite").json(f"{self.root}/_refreshes/refresh={stamp}")
+            .write.mode("overwrite").json(f"{self.root}/refreshes/refresh={stamp}")
