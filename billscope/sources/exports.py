@@ -34,8 +34,8 @@ def _present(v: Column) -> Column:
 def _time(v: Column) -> Column:
     """An instant from ISO text, in UTC unless it names an offset, or milliseconds."""
     text = _field(v, "$date", "string")
-    zone = F.when(text.rlike(r"T.*(Z|[+-][0-9:]+)\z"), F.lit("")).otherwise(F.lit("Z"))
-    iso = F.concat(F.regexp_replace(text, r"([+-][0-9]{2})([0-9]{2})\z", "$1:$2"), zone)
+    zone = F.when(text.rlike(r"T.*[+-][0-9:]+\z"), F.lit("")).otherwise(F.lit("Z"))
+    iso = F.when(text.endswith("Z"), text).otherwise(F.concat(F.regexp_replace(text, r"([+-][0-9]{2})([0-9]{2})\z", "$1:$2"), zone))
     millis = F.coalesce(_field(_field(v, "$date"), "$numberLong", "string"), text).try_cast("long")
     return F.when(text.rlike(_ISO), iso.try_cast("timestamp")).when(millis.between(*_TIMES), F.timestamp_millis(millis))
 
@@ -76,12 +76,19 @@ def parse_export(lines: DataFrame, schema: StructType) -> tuple[DataFrame, DataF
     unreadable lines (``value``)."""
     # The mark proves that nothing follows the document on its line.
     whole = F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(',"end"]')))
-    document = F.when(F.try_variant_get(whole, "$[1]", "string") == "end", F.try_variant_get(whole, "$[0]", "variant"))
-    row, wrong = _read(F.col("document"), schema)
-    read = lines.select("value", document.alias("document")).select(
-        "value", F.when(~wrong & _field(F.col("document"), "_id").isNotNull(), row).alias("row"))
-    usable = F.col("row._id").isNotNull()
-    return read.where(usable).select("row.*"), read.where(~usable).select("value")
+    document = F.when(F.try_variant_get("whole", "$[1]", "string") == "end", F.try_variant_get("whole", "$[0]", "variant"))
+    fields = [_read(_field(F.col("document"), f.name), f.dataType) for f in schema.fields]
+    read = lines.select("value", whole.alias("whole")).select("value", document.alias("document")).select(
+        "value", *(c.alias(f"field{i}") for i, (c, _) in enumerate(fields)), *(bad.alias(f"wrong{i}") for i, (_, bad) in enumerate(fields)))
+    usable = F.col(f"field{schema.names.index('_id')}").isNotNull()
+    for i in range(len(fields)):
+        usable = usable & ~F.col(f"wrong{i}")
+    usable = F.coalesce(usable, F.lit(False))
+    # Lists of one or no row instead of a filter, which Spark would move ahead of the
+    # reading, so that every field is read again for it.
+    row = F.struct(*(F.col(f"field{i}").alias(name) for i, name in enumerate(schema.names)))
+    return read.select(F.inline(F.when(usable, F.array(row)))), \
+        read.select(F.explode(F.when(~usable, F.array("value"))).alias("value"))
 
 
 def read_export(spark: SparkSession, path: str, name: str) -> tuple[DataFrame, DataFrame]:

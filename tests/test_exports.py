@@ -52,3 +52,11 @@ def test_nested_documents_are_loaded_and_bad_lines_kept(spark, scratch):
     assert (row.status, row.fullVoucher, row.corporateCodes, row.billings[0]["_id"]) == (1, True, ["a", None], "b1")
     assert row.settings.subscriptions == [("P", (Decimal("9.50"),)), None, (None, None)]
     assert {r.value for r in spark.read.parquet(f"{scratch}/out/societies_unreadable.parquet").collect()} == {wrong, "torn"}
+
+
+def test_no_filter_reads_the_fields_again(spark):
+    lines = spark.createDataFrame([('{"_id":{"$oid":"a"}}',), ("torn",)], "value string")
+    for part in parse_export(lines, schemas.BILLS):
+        plan = part._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1 and "Filter" not in plan
+        assert part.count() == 1
