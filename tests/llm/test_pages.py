@@ -34,6 +34,20 @@ def test_slots_that_vary_are_content(spark):
     assert found == {i: f"Story {i}\nends {i * 3}" for i in range(8)}
 
 
+def test_text_that_most_articles_share_is_no_content(spark):
+    # Stories made up for this test; the last ones are versions of one story.
+    def page(host, i, *story):
+        paragraphs = "".join(f"<p>{x}</p>" for x in story)
+        return f"http://{host}/{i}", f"<article><h1>Story {i}</h1>{paragraphs}<div><p>Tell your friends</p></div></article>"
+
+    rows = [page("c.org", i, *(f"part {k} of the long story {i}" for k in range(i % 3 + 1))) for i in range(6)]
+    rows += [page("d.org", i, "the same long first paragraph", f"edited {i}") for i in range(6)]
+    found = {r.page_id: r.text for r in extract_main_text(pages(spark, rows).repartition(4)).collect()}
+    for i in range(6):
+        assert found[i].split("\n") == [f"Story {i}", *(f"part {k} of the long story {i}" for k in range(i % 3 + 1))]
+        assert found[6 + i].split("\n") == [f"Story {i}", "the same long first paragraph", f"edited {i}", "Tell your friends"]
+
+
 def test_archives_round_trip_over_any_ranges(spark):
     rows = [("http://a.org/1", "same"), ("http://a.org/2", "same"), (None, None), ("http://a.org/é", "é" * 50_000),
             ("http://a.org/4", "".join(map(chr, range(32, 127))) * 50), ("http://a.org/5", "same")]
