@@ -12,11 +12,15 @@ State, in an :class:`~billscope.sinks.appended.AppendedTables` folder:
 A batch of landed copies is reduced to the latest version per ``_id``.  Those newer
 than the stored version are added, and their spend, less that of the versions they
 replace, goes to the changes.  Reading adds the changes up.
+
+Copies move between tasks once: they are dealt out by bucket, compared there and
+written from there.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime
 
@@ -34,6 +38,10 @@ from billscope.sinks.tables import store_table, write_table
 #: Leading characters of ``_id`` that name a bucket of the bill-version
 #: state.  Three hex digits of an id's creation time span about 12 days.
 ID_PREFIX = 3
+#: Rows of one bucket that one task compares and writes, about.
+PART_ROWS = 500_000
+#: Groups of ids in which the rows of a bucket are counted.
+ID_GROUPS = 64
 
 _SPENT = ["type", "societyId", "createdAt", "price"]
 VERSIONS = StructType([StructField("bucket", StringType()), *schemas.BILLS.fields,
@@ -59,6 +67,27 @@ def _latest(versions: DataFrame) -> DataFrame:
     return latest_versions(versions.drop("replaced"), "_id", "updatedAt")
 
 
+def _id_group(groups: int) -> F.Column:
+    return F.pmod(F.xxhash64("_id"), F.lit(groups))
+
+
+def _bucket_rows(versions: DataFrame) -> tuple[Counter, bool]:
+    """Rows per bucket, and whether so many share a few ids that copies must be reduced
+    before they are dealt out.  Bounded by the calendar: one bucket is some days of ids."""
+    counts = versions.groupBy("bucket", _id_group(ID_GROUPS)).agg(F.count(F.lit(1)).alias("n")).collect()
+    rows = Counter()
+    for r in counts:
+        rows[r.bucket] += r.n
+    return rows, max((r.n for r in counts), default=0) > PART_ROWS
+
+
+def _dealt(versions: DataFrame, rows: Counter) -> DataFrame:
+    """``versions`` with all rows of an id in one task and few tasks per bucket, so that a
+    bucket gets few files; ``part`` numbers its tasks."""
+    parts = -(-max(rows.values(), default=1) // PART_ROWS)
+    return versions.withColumn("part", _id_group(parts)).repartition("bucket", "part")
+
+
 class IncrementalSpend:
     """Spend state under ``root``, updated one batch at a time."""
 
@@ -72,13 +101,17 @@ class IncrementalSpend:
 
     def _merge(self, copies: DataFrame, write: Callable[[str, DataFrame], DataFrame]) -> None:
         copies = copies.select(*schemas.BILLS.fieldNames()).withColumn("bucket", id_bucket(self.prefix))
-        batch = latest_versions(copies, "_id", "updatedAt")
-        # Bounded by the calendar: one bucket is some days of document ids.
-        buckets = [r[0] for r in copies.select("bucket").distinct().collect()]
-        stored = self.tables.read("versions").where(F.col("bucket").isin(buckets))
-        old = _latest(stored.join(copies.select("_id"), "_id", "left_semi")).select(
-            "_id", F.col("updatedAt").alias("before"), F.struct(*_SPENT).alias("replaced"))
-        added = write("versions", batch.join(old, "_id", "left").where("before is null or updatedAt > before"))
+        rows, crowded = _bucket_rows(copies)
+        stored = self.tables.read("versions").where(F.col("bucket").isin(list(rows))) \
+            .join(copies.select("_id"), "_id", "left_semi")
+        if crowded:
+            copies = latest_versions(copies, "_id", "updatedAt")
+        came = copies.select("bucket", "_id", F.struct(*schemas.BILLS.fieldNames()[1:]).alias("copy"))
+        held = stored.select("bucket", "_id", F.col("updatedAt").alias("before"), F.struct(*_SPENT).alias("replaced"))
+        newest = _dealt(came.unionByName(held, allowMissingColumns=True), rows).groupBy("bucket", "part", "_id").agg(
+            F.bool_or(F.col("copy").isNotNull()).alias("came"), F.max_by("copy", "copy.updatedAt").alias("copy"),
+            F.max("before").alias("before"), F.max_by("replaced", "before").alias("replaced"))
+        added = write("versions", newest.where("came and (before is null or copy.updatedAt > before)").select("bucket", "_id", "copy.*", "replaced"))
         now = added.select(*_SPENT, F.lit(1).alias("sign"))
         gone = added.where("replaced is not null").select("replaced.*", F.lit(-1).alias("sign"))
         changed = now.unionByName(gone).select(
@@ -91,8 +124,15 @@ class IncrementalSpend:
 
     def compact(self) -> int:
         """Merge the files of small batches; returns how many batches were merged."""
+        def newest(versions: DataFrame) -> DataFrame:
+            # Each folder holds an id at most once, so few rows share one.
+            dealt = _dealt(versions.drop("replaced"), _bucket_rows(versions)[0])
+            fields = schemas.BILLS.fieldNames()[1:]
+            return dealt.groupBy("bucket", "part", "_id").agg(F.max_by(F.struct(*fields), "updatedAt").alias("v")) \
+                .select("bucket", "_id", "v.*", F.lit(None).cast(VERSIONS["replaced"].dataType).alias("replaced"))
+
         return self.tables.compact({
-            "versions": lambda df: _latest(df).withColumn("replaced", F.lit(None).cast(VERSIONS["replaced"].dataType)),
+            "versions": newest,
             "months": _sum, "days": _sum})
 
     def monthly_spend(self, societies: DataFrame) -> DataFrame:

@@ -28,10 +28,16 @@ from billscope.sources.csv import read_csv_table
 REPORT = "name string, rows_before bigint, rows_after bigint, removed bigint, added bigint"
 
 
-def row_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def row_changes(before: DataFrame, after: DataFrame, together: str | None = None) -> DataFrame:
     """Rows that occur more or less often in ``after`` than in ``before``, whatever
-    their order, with ``copies``: how many were added, or removed if negative."""
+    their order, with ``copies``: how many were added, or removed if negative.
+
+    ``together`` names a column with few rows per value, which mostly follow each other
+    in the tables and resemble each other.  They are then shuffled side by side, which
+    compresses to a fraction."""
     signed = after.withColumn("copies", F.lit(1)).unionByName(before.withColumn("copies", F.lit(-1)))
+    if together:
+        signed = signed.repartition(together)
     return signed.groupBy(*(f"`{c}`" for c in after.columns)).agg(F.sum("copies").alias("copies")).where("copies <> 0")
 
 
@@ -114,7 +120,8 @@ class ReportRefresh:
             now = self._read(folder, MAIN, name)
             before = self._read(last.folder, MAIN, name) if last else now.limit(0)
             copies = F.col("copies")
-            removed, added = stored(row_changes(before, now), f"changes/{name}").agg(
+            account = "societyId" if "societyId" in now.columns else None
+            removed, added = stored(row_changes(before, now, account), f"changes/{name}").agg(
                 F.coalesce(F.sum(F.greatest(-copies, F.lit(0))), F.lit(0)), F.coalesce(F.sum(F.greatest(copies, F.lit(0))), F.lit(0))).first()
             rows.append((stamp, folder, name, after + removed - added, after, removed, added))
         spark.createDataFrame(rows, f"at string, folder string, {REPORT}").coalesce(1) \

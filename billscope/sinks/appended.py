@@ -17,7 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 from pyspark.sql.types import StructType
 
 from billscope.sinks.tables import path_exists, write_table
@@ -59,7 +59,8 @@ class AppendedTables:
     def _read(self, name: str, folders: list[str]) -> DataFrame:
         schema, _ = self.tables[name]
         if not folders:
-            return self.spark.createDataFrame([], schema)
+            # The filter tells the optimizer that there are no rows, which saves joins with them.
+            return self.spark.createDataFrame([], schema).where(F.lit(False))
         base = f"{self.root}/{name}"
         return self.spark.read.schema(schema).option("basePath", base).parquet(*(f"{base}/{f}" for f in folders)).select(*schema.fieldNames())
 
@@ -72,9 +73,7 @@ class AppendedTables:
 
         def write(name: str, df: DataFrame) -> DataFrame:
             schema, part = self.tables[name]
-            df = df.select(*schema.fieldNames())
-            # Files of even size, however the rows spread over the partitions.
-            rows.append(write_table(df.hint("rebalance", *filter(None, [part])), f"{self.root}/{name}/{folder}", [part] if part else None))
+            rows.append(write_table(df.select(*schema.fieldNames()), f"{self.root}/{name}/{folder}", [part] if part else None))
             return self._read(name, [folder])
 
         fill(write)
@@ -84,7 +83,8 @@ class AppendedTables:
     def apply(self, batch: str, fill: Callable[[Callable[[str, DataFrame], DataFrame]], None], high_water=None) -> bool:
         """Add a batch exactly once; False if it was committed before.  ``fill`` gets a
         function that writes rows to a table and returns them as stored, and must call
-        it once for every table."""
+        it once for every table.  Each task writes a file per partition value it holds, so
+        rows should come evenly spread, as from a ``groupBy``."""
         if self.committed(batch):
             return False
         self._add(batch, fill, high_water, [])

@@ -64,6 +64,15 @@ def test_row_changes_count_copies(spark):
     assert {tuple(r) for r in row_changes(before, after).collect()} == {("a", None, -2), ("c", "", 1)}
 
 
+def test_row_changes_shuffle_an_account_together(spark):
+    before = spark.createDataFrame([("a", str(i)) for i in range(20)] + [(None, "1")] * 2, "x string, y string")
+    after = spark.createDataFrame([("a", str(i)) for i in range(1, 21)] + [(None, "1")], "x string, y string")
+    changes = row_changes(before, after, "x")
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == plan.count("Exchange hashpartitioning(x#") == 1 and "y#" not in plan.split("hashpartitioning(")[1].split(")")[0]
+    assert {tuple(r) for r in changes.collect()} == {("a", "0", -1), ("a", "20", 1), (None, "1", -1)}
+
+
 def test_managers_get_the_rows_of_their_accounts(spark, scratch):
     ids = [f"{i:024x}" for i in (10, 11, 12)]
     societies = spark.createDataFrame([(i,) for i in ids], "_id string")

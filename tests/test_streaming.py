@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from billscope import schemas
 from billscope.operators.versions import latest_versions
-from billscope.plans import bills, crm, quality
+from billscope.plans import bills, crm, incremental, quality
 from billscope.plans.incremental import IncrementalSpend
+from billscope.sinks import appended
 from billscope.sources import read_bills, read_crm_responses, read_societies
 from billscope.streaming.bills import run_bill_stream, run_daily_spend_stream
 from billscope.streaming.crm import run_crm_stream
@@ -85,6 +86,23 @@ def test_spend_state_takes_late_bills_and_compacts(spark, scratch):
     assert not state.apply("late", late)
 
 
+def test_spend_state_with_many_rows_per_bucket(spark, scratch, monkeypatch):
+    monkeypatch.setattr(incremental, "PART_ROWS", 2)
+    test_spend_state_takes_late_bills_and_compacts(spark, scratch)
+
+
+def test_each_table_of_a_first_batch_is_shuffled_once(spark, scratch, monkeypatch):
+    shuffles, write_table = [], appended.write_table
+
+    def write(df, path, *args):
+        shuffles.append(df._jdf.queryExecution().executedPlan().toString().count("Exchange "))
+        return write_table(df, path, *args)
+
+    monkeypatch.setattr(appended, "write_table", write)
+    IncrementalSpend(spark, scratch).apply("a", read_bills(spark, ODD))
+    assert shuffles == [1, 1, 1]
+
+
 def test_a_stopped_batch_leaves_no_trace(spark, scratch):
     # The fault is made up for this test: the batch ends after its first table.
     landed, societies = read_bills(spark, ODD), read_societies(spark, ODD)
