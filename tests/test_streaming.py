@@ -87,7 +87,8 @@ def test_spend_state_takes_late_bills_and_compacts(spark, scratch):
 
 
 def test_spend_state_with_many_rows_per_bucket(spark, scratch, monkeypatch):
-    monkeypatch.setattr(incremental, "PART_ROWS", 2)
+    monkeypatch.setattr(incremental, "PART_ROWS", 100)
+    monkeypatch.setattr(incremental, "ID_GROUPS", 1)
     test_spend_state_takes_late_bills_and_compacts(spark, scratch)
 
 
